@@ -1,0 +1,62 @@
+"""Helpers that compare a Spark DataFrame with a DuckDB statement over the same
+Parquet tables, as multisets of rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = ["dim_city", "presc_claims", "claim_csv_lines", "staged_files"]
+
+
+def data_dir(scale: str) -> str:
+    """Folder of one scale (``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(base_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v, digits: int):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        if math.isinf(v):
+            return v
+        return float(f"{v:.{digits}g}")
+    if isinstance(v, decimal.Decimal):
+        return v.normalize()
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
+    return v
+
+
+def rows_of(records, digits: int = 9) -> Counter:
+    return Counter(tuple(_norm(v, digits) for v in r) for r in records)
+
+
+def assert_same_rows(df, con, sql: str, digits: int = 9) -> None:
+    """``df`` and ``sql`` return the same columns (by position) and rows."""
+    got = rows_of([tuple(r) for r in df.collect()], digits)
+    want = rows_of(con.execute(sql).fetchall(), digits)
+    if got != want:
+        extra = list((got - want).items())[:5]
+        missing = list((want - got).items())[:5]
+        raise AssertionError(
+            f"rows differ: {sum(got.values())} vs {sum(want.values())}; "
+            f"only in Spark {extra}; only in DuckDB {missing}"
+        )
