@@ -165,14 +165,18 @@ CASE WHEN regexp_full_match(regexp_replace(total_claim_count, '^\s+|\s+$', '', '
      WHEN regexp_replace(total_claim_count, '^\s+|\s+$', '', 'g') = '-Infinity' THEN '-Infinity'::DOUBLE
 END"""
 
-CLEAN_CLAIMS_SQL = f"""
+def clean_claims_sql(keep: str = "") -> str:
+    """DuckDB statement for :func:`clean_claims`; ``keep`` is a comma-separated
+    list of raw columns carried along."""
+    carried = "".join(f", {c}" for c in keep.split(",") if c.strip())
+    return f"""
 SELECT presc_id, presc_city, presc_state, presc_spclt, years_of_exp, drug_name,
        CASE WHEN raw_count IS NULL THEN
               CASE WHEN isnan(m) OR isinf(m) THEN NULL ELSE TRY_CAST(round(m) AS INTEGER) END
             ELSE
               CASE WHEN isnan(v) OR isinf(v) THEN NULL ELSE TRY_CAST(trunc(v) AS INTEGER) END
        END AS trx_cnt,
-       total_day_supply, total_drug_cost, country_name, presc_fullname
+       total_day_supply, total_drug_cost, country_name, presc_fullname{carried}
 FROM (
   SELECT *, avg(v) OVER (PARTITION BY presc_id) AS m
   FROM (
@@ -181,9 +185,12 @@ FROM (
            TRY_CAST(regexp_extract(years_of_exp, '[0-9]+', 0) AS INTEGER) AS years_of_exp,
            drug_name, total_claim_count AS raw_count, {_COUNT_VALUE_SQL} AS v,
            total_day_supply, total_drug_cost, 'USA' AS country_name,
-           concat_ws(' ', nppes_provider_first_name, nppes_provider_last_org_name) AS presc_fullname
+           concat_ws(' ', nppes_provider_first_name, nppes_provider_last_org_name) AS presc_fullname{carried}
     FROM presc_claims
     WHERE npi IS NOT NULL AND drug_name IS NOT NULL
   )
 )
 """
+
+
+CLEAN_CLAIMS_SQL = clean_claims_sql()
