@@ -165,9 +165,9 @@ CASE WHEN regexp_full_match(regexp_replace(total_claim_count, '^\s+|\s+$', '', '
      WHEN regexp_replace(total_claim_count, '^\s+|\s+$', '', 'g') = '-Infinity' THEN '-Infinity'::DOUBLE
 END"""
 
-def clean_claims_sql(keep: str = "") -> str:
+def clean_claims_sql(keep: str = "", source: str = "presc_claims") -> str:
     """DuckDB statement for :func:`clean_claims`; ``keep`` is a comma-separated
-    list of raw columns carried along."""
+    list of raw columns carried along and ``source`` the staged rows."""
     carried = "".join(f", {c}" for c in keep.split(",") if c.strip())
     return f"""
 SELECT presc_id, presc_city, presc_state, presc_spclt, years_of_exp, drug_name,
@@ -186,7 +186,7 @@ FROM (
            drug_name, total_claim_count AS raw_count, {_COUNT_VALUE_SQL} AS v,
            total_day_supply, total_drug_cost, 'USA' AS country_name,
            concat_ws(' ', nppes_provider_first_name, nppes_provider_last_org_name) AS presc_fullname{carried}
-    FROM presc_claims
+    FROM {source}
     WHERE npi IS NOT NULL AND drug_name IS NOT NULL
   )
 )

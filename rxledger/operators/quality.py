@@ -251,3 +251,161 @@ def city_totals_changes(old_clean: DataFrame, new_clean: DataFrame) -> DataFrame
         "old_trx_counts", "new_trx_counts", "old_presc_counts", "new_presc_counts",
         change.alias("change"),
     )
+
+
+# DuckDB statements over the staged tables that state what the checks return.
+def _with_clean(body: str, source: str = "presc_claims") -> str:
+    from rxledger.operators.cleaning import CLEAN_CITY_SQL, clean_claims_sql
+
+    return f"WITH clean_claims AS ({clean_claims_sql(source=source)}), clean_city AS ({CLEAN_CITY_SQL})\n{body}"
+
+
+_RAW = [
+    "npi", "nppes_provider_last_org_name", "nppes_provider_first_name", "nppes_provider_city",
+    "nppes_provider_state", "specialty_description", "years_of_exp", "drug_name", "generic_name",
+    "bene_count", "total_claim_count", "total_30_day_fill_count", "total_day_supply", "total_drug_cost",
+    "service_month", "source_file", "landed_at",
+]
+
+CLAIMS_NULL_PROFILE_SQL = "SELECT " + ", ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in _RAW
+) + " FROM presc_claims"
+
+PREVIEW_CLAIMS_SQL = _with_clean("""
+SELECT * FROM clean_claims
+ORDER BY presc_id NULLS FIRST, presc_city NULLS FIRST, presc_state NULLS FIRST, presc_spclt NULLS FIRST,
+         years_of_exp NULLS FIRST, drug_name NULLS FIRST, trx_cnt NULLS FIRST, total_day_supply NULLS FIRST,
+         total_drug_cost NULLS FIRST, country_name NULLS FIRST, presc_fullname NULLS FIRST
+LIMIT 10
+""")
+
+_BAD_COUNT = r"""total_claim_count IS NOT NULL AND NOT (
+  regexp_full_match(regexp_replace(total_claim_count, '^\s+|\s+$', '', 'g'),
+                    '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+  OR regexp_replace(total_claim_count, '^\s+|\s+$', '', 'g') IN ('Infinity', '+Infinity', '-Infinity'))"""
+
+QUARANTINE_BAD_CLAIMS_SQL = f"""
+SELECT npi, drug_name, service_month, source_file, 'missing_npi' AS problem, NULL AS raw_value
+FROM presc_claims WHERE npi IS NULL
+UNION ALL
+SELECT npi, drug_name, service_month, source_file, 'missing_drug', NULL FROM presc_claims WHERE drug_name IS NULL
+UNION ALL
+SELECT npi, drug_name, service_month, source_file, 'bad_count', total_claim_count FROM presc_claims WHERE {_BAD_COUNT}
+UNION ALL
+SELECT npi, drug_name, service_month, source_file, 'bad_experience', years_of_exp FROM presc_claims
+WHERE TRY_CAST(regexp_extract(years_of_exp, '[0-9]+', 0) AS INTEGER) IS NULL
+"""
+
+_LUHN_SUM = " + ".join(
+    (f"(CASE WHEN CAST(substr(npi, {i + 1}, 1) AS INT) * 2 > 9 THEN CAST(substr(npi, {i + 1}, 1) AS INT) * 2 - 9"
+     f" ELSE CAST(substr(npi, {i + 1}, 1) AS INT) * 2 END)")
+    if i % 2 == 0 else f"CAST(substr(npi, {i + 1}, 1) AS INT)"
+    for i in range(10)
+)
+
+NPI_CHECK_DIGIT_SQL = f"""
+SELECT npi, regexp_full_match(npi, '[0-9]{{10}}')
+            AND (CASE WHEN regexp_full_match(npi, '[0-9]{{10}}') THEN (24 + {_LUHN_SUM}) % 10 = 0 ELSE false END)
+         AS valid,
+       count(*) AS rows
+FROM presc_claims WHERE npi IS NOT NULL GROUP BY npi
+"""
+
+LANDED_FILE_RECONCILIATION_SQL = """
+SELECT coalesce(l.file_name, c.file_name) AS file_name, l.file_name IS NOT NULL AS listed,
+       coalesce(c.rows, 0) AS loaded_rows, c.landed_at, l.modified_at
+FROM (SELECT file_name, max(modified_at) AS modified_at FROM staged_files
+      WHERE suffix(dir_path, '/fact') AND NOT starts_with(file_name, '_') AND NOT starts_with(file_name, '.')
+      GROUP BY file_name) l
+FULL OUTER JOIN (SELECT source_file AS file_name, count(*) AS rows, min(landed_at) AS landed_at
+                 FROM presc_claims GROUP BY source_file) c ON l.file_name = c.file_name
+"""
+
+DUPLICATE_CITY_KEYS_SQL = """
+SELECT a.state_id, a.city, a.rows, d.distinct_rows, a.counties
+FROM (SELECT state_id, upper(city) AS city, count(*) AS rows, count(DISTINCT upper(county_name)) AS counties
+      FROM dim_city WHERE state_id IS NOT NULL AND city IS NOT NULL GROUP BY ALL HAVING count(*) >= 2) a
+JOIN (SELECT state_id, upper(city) AS city, count(*) AS distinct_rows
+      FROM (SELECT DISTINCT * FROM dim_city) WHERE state_id IS NOT NULL AND city IS NOT NULL GROUP BY ALL) d
+  ON a.state_id = d.state_id AND a.city = d.city
+"""
+
+UNMATCHED_CLAIM_CITIES_SQL = _with_clean("""
+SELECT g.*, g.presc_state IS NOT NULL AND g.presc_city IS NOT NULL AND EXISTS (
+         SELECT 1 FROM dim_city d WHERE d.state_id = g.presc_state
+           AND lower(trim(d.city)) = lower(trim(g.presc_city))) AS near_match
+FROM (SELECT presc_state, presc_city, count(*) AS rows, CAST(sum(trx_cnt) AS BIGINT) AS trx_counts,
+             count(DISTINCT presc_id) AS presc_counts FROM clean_claims GROUP BY ALL) g
+WHERE NOT EXISTS (SELECT 1 FROM dim_city d WHERE d.state_id = g.presc_state AND upper(d.city) = g.presc_city)
+""")
+
+CITIES_WITHOUT_PRESCRIBERS_SQL = _with_clean("""
+SELECT * FROM clean_city c
+WHERE NOT EXISTS (SELECT 1 FROM clean_claims k WHERE k.presc_state = c.state_id AND k.presc_city = c.city)
+""")
+
+ZIP_CITY_PAIRS_SQL = """
+WITH pairs AS (SELECT DISTINCT zip, state_id, city FROM (
+  SELECT unnest(string_split(zips, ' ')) AS zip, state_id, upper(city) AS city FROM dim_city) WHERE zip <> '')
+SELECT zip, state_id, city, count(*) OVER (PARTITION BY zip) AS cities_for_zip FROM pairs
+"""
+
+PRESCRIBER_PROFILE_CONFLICTS_SQL = """
+SELECT * FROM (
+  SELECT npi, count(DISTINCT concat_ws(' ', nppes_provider_first_name, nppes_provider_last_org_name)) AS names,
+         count(DISTINCT nppes_provider_city) AS cities, count(DISTINCT nppes_provider_state) AS states,
+         count(DISTINCT specialty_description) AS specialties, count(DISTINCT years_of_exp) AS experiences,
+         count(*) AS rows
+  FROM presc_claims WHERE npi IS NOT NULL GROUP BY npi)
+WHERE names > 1 OR cities > 1 OR states > 1 OR specialties > 1 OR experiences > 1
+"""
+
+_MASTER_ATTRS = [
+    "nppes_provider_last_org_name", "nppes_provider_first_name", "nppes_provider_city",
+    "nppes_provider_state", "specialty_description", "years_of_exp",
+]
+
+PRESCRIBER_MASTER_SQL = (
+    "WITH base AS (SELECT * FROM presc_claims WHERE npi IS NOT NULL)\nSELECT t.npi, "
+    + ", ".join(f"a{i}.v AS {a}" for i, a in enumerate(_MASTER_ATTRS))
+    + ", t.rows, t.last_landed_at FROM (SELECT npi, count(*) AS rows, max(landed_at) AS last_landed_at"
+    " FROM base GROUP BY npi) t\n"
+    + "\n".join(
+        f"LEFT JOIN (SELECT npi, v FROM (SELECT npi, {a} AS v, row_number() OVER (PARTITION BY npi"
+        f" ORDER BY count(*) DESC, max(landed_at) DESC, {a}) AS rn FROM base WHERE {a} IS NOT NULL"
+        f" GROUP BY npi, {a}) WHERE rn = 1) a{i} ON a{i}.npi = t.npi"
+        for i, a in enumerate(_MASTER_ATTRS)
+    )
+)
+
+_OLD = "(SELECT * FROM presc_claims WHERE landed_at < TIMESTAMPTZ '2025-10-01 00:00:00+00')"
+
+
+def _city_totals_changes_sql() -> str:
+    from rxledger.operators.cleaning import clean_claims_sql
+
+    return f"""
+WITH new_t AS (SELECT presc_state, presc_city, CAST(sum(trx_cnt) AS BIGINT) AS trx, count(DISTINCT presc_id) AS pc
+               FROM ({clean_claims_sql()}) GROUP BY ALL),
+old_t AS (SELECT presc_state, presc_city, CAST(sum(trx_cnt) AS BIGINT) AS trx, count(DISTINCT presc_id) AS pc
+          FROM ({clean_claims_sql(source=_OLD)}) GROUP BY ALL)
+SELECT coalesce(n.presc_state, o.presc_state) AS presc_state,
+       CASE WHEN n.pc IS NULL THEN o.presc_city ELSE n.presc_city END AS presc_city,
+       o.trx AS old_trx_counts, n.trx AS new_trx_counts, o.pc AS old_presc_counts, n.pc AS new_presc_counts,
+       CASE WHEN o.pc IS NULL THEN 'added' WHEN n.pc IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM new_t n FULL OUTER JOIN old_t o
+  ON n.presc_state IS NOT DISTINCT FROM o.presc_state AND n.presc_city IS NOT DISTINCT FROM o.presc_city
+WHERE o.pc IS NULL OR n.pc IS NULL OR o.trx IS DISTINCT FROM n.trx OR o.pc <> n.pc
+"""
+
+
+CITY_TOTALS_CHANGES_SQL = _city_totals_changes_sql()
+
+
+def _city_report_dated_sql() -> str:
+    from rxledger.operators.reports import CITY_REPORT_SQL
+
+    return f"SELECT *, DATE '2026-01-31' AS run_date FROM ({CITY_REPORT_SQL})"
+
+
+CITY_REPORT_DATED_SQL = _city_report_dated_sql()

@@ -164,5 +164,31 @@ def store_clean_claims(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(CLEAN_CLAIMS_SCHEMA).parquet(path).select(*CLEAN_CLAIM_COLUMNS)
 
 
+# DuckDB statements over the staged tables stating what the written outputs hold.
+def _job_sql():
+    from rxledger.operators.cleaning import CLEAN_CLAIMS_SQL
+    from rxledger.operators.reports import CITY_REPORT_SQL, TOP_PRESCRIBERS_SQL
+
+    return {
+        "run_prescriber_reports": f"""
+SELECT 'city_input' AS relation, count(*) AS rows FROM dim_city
+UNION ALL SELECT 'claims_input', count(*) FROM presc_claims
+UNION ALL SELECT 'clean_city', count(*) FROM dim_city
+UNION ALL SELECT 'clean_claims', count(*) FROM ({CLEAN_CLAIMS_SQL})
+UNION ALL SELECT 'city_report', count(*) FROM ({CITY_REPORT_SQL})
+UNION ALL SELECT 'top_prescribers', count(*) FROM ({TOP_PRESCRIBERS_SQL})
+""",
+        "city_report_job": CITY_REPORT_SQL,
+        "top_prescribers_job": TOP_PRESCRIBERS_SQL,
+        "publish_report_snapshot": f"""
+SELECT *, 'A' AS run_id FROM ({CITY_REPORT_SQL}) UNION ALL SELECT *, 'B' FROM ({CITY_REPORT_SQL})""",
+        "copy_claims_dataset": "SELECT * FROM presc_claims",
+        "store_clean_claims": CLEAN_CLAIMS_SQL,
+    }
+
+
+JOB_OUTPUT_SQL = _job_sql()
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -166,3 +166,28 @@ def infer_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         for c in columns
     ]
     return flags.select(F.explode(F.array(*typed)).alias("_t")).select("_t.column_name", "_t.inferred_type")
+
+
+# DuckDB statement over the landed lines that states what header_check returns.
+HEADER_CHECK_SQL = """
+WITH h AS (
+  SELECT source_file,
+         max(CASE WHEN line_no = 1 THEN line END) AS header,
+         bool_or(suffix(line, chr(13))) AS crlf,
+         count(*) FILTER (WHERE line_no > 1) AS data_lines
+  FROM claim_csv_lines GROUP BY source_file),
+n AS (SELECT *, string_split(regexp_replace(regexp_replace(header, '^' || chr(65279), ''), chr(13) || '$', ''), ',')
+                AS names FROM h)
+SELECT source_file,
+       CASE WHEN names = ['npi', 'nppes_provider_last_org_name', 'nppes_provider_first_name', 'nppes_provider_city',
+                          'nppes_provider_state', 'specialty_description', 'years_of_exp', 'drug_name',
+                          'generic_name', 'bene_count', 'total_claim_count', 'total_30_day_fill_count',
+                          'total_day_supply', 'total_drug_cost', 'service_month'] THEN 'ok'
+            WHEN list_sort(names) = list_sort(['npi', 'nppes_provider_last_org_name', 'nppes_provider_first_name',
+                          'nppes_provider_city', 'nppes_provider_state', 'specialty_description', 'years_of_exp',
+                          'drug_name', 'generic_name', 'bene_count', 'total_claim_count', 'total_30_day_fill_count',
+                          'total_day_supply', 'total_drug_cost', 'service_month']) THEN 'reordered'
+            ELSE 'mismatch' END AS status,
+       coalesce(starts_with(header, chr(65279)), false) AS has_bom, coalesce(crlf, false) AS crlf, data_lines
+FROM n
+"""

@@ -119,3 +119,27 @@ def read_table(
             raise ValueError("reading JSON needs a schema, as records omit NULL fields")
         return spark.read.schema(schema).json(path)
     raise ValueError(f"unsupported format: {fmt!r}")
+
+
+# DuckDB statement over the staging listing that states what classify_folders returns.
+CLASSIFY_FOLDERS_SQL = r"""
+WITH f AS (
+  SELECT dir_path, file_name, size_bytes,
+         NOT (starts_with(file_name, '_') OR starts_with(file_name, '.')) AS data,
+         CASE WHEN contains(file_name, '.') THEN lower(regexp_extract(file_name, '\.([^.]*)$', 1)) END AS ext,
+         regexp_replace(file_name, '\.[^.]*$', '') AS stem
+  FROM staged_files),
+k AS (
+  SELECT *, CASE WHEN decided IN ('parquet', 'csv') THEN decided ELSE 'unknown' END AS kind FROM (
+    SELECT *, CASE WHEN ext IN ('gz', 'bz2', 'deflate', 'lz4', 'snappy', 'zst')
+                   THEN CASE WHEN contains(stem, '.') THEN lower(regexp_extract(stem, '\.([^.]*)$', 1)) END
+                   ELSE ext END AS decided FROM f))
+SELECT dir_path,
+       CASE WHEN count(*) FILTER (WHERE data) = 0 THEN 'empty'
+            WHEN bool_or(data AND kind = 'unknown') THEN 'unknown'
+            WHEN bool_or(data AND kind = 'parquet') AND bool_or(data AND kind = 'csv') THEN 'mixed'
+            WHEN bool_or(data AND kind = 'parquet') THEN 'parquet' ELSE 'csv' END AS format,
+       count(*) FILTER (WHERE data) AS data_files,
+       CAST(coalesce(sum(size_bytes) FILTER (WHERE data), 0) AS BIGINT) AS data_bytes
+FROM k GROUP BY dir_path
+"""
