@@ -18,14 +18,22 @@ from pyspark.sql import functions as F
 
 def with_global_position(df: DataFrame, order: Sequence[Column], pos_col: str = "pos") -> DataFrame:
     """Add ``pos_col``: the 0-based position of each row in the total order
-    ``order``. Rows tied in ``order`` get distinct, adjacent positions."""
+    ``order``. Rows tied in ``order`` get distinct, adjacent positions.
+
+    The sorted rows are checkpointed (written once to the session's checkpoint
+    folder), because both the per-partition counts and the positions read them:
+    otherwise each reader would repeat the sampling pass and the shuffle of the
+    global sort. This runs a job when called.
+    """
     ordered = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row_id", F.monotonically_increasing_id())
     )
     # monotonically_increasing_id is (partition index << 33) + index within the partition.
-    ordered = ordered.withColumn("_in_part", F.col("_row_id") - F.shiftleft(F.col("_part").cast("bigint"), 33))
+    ordered = ordered.withColumn(
+        "_in_part", F.col("_row_id") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    ).drop("_row_id").checkpoint(eager=True)
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per sorted partition, so this window and the broadcast below are
     # bounded by the partition count, not by the data.
@@ -36,7 +44,7 @@ def with_global_position(df: DataFrame, order: Sequence[Column], pos_col: str =
     return (
         ordered.join(F.broadcast(offsets), "_part")
         .withColumn(pos_col, F.col("_offset") + F.col("_in_part"))
-        .drop("_part", "_row_id", "_in_part", "_offset")
+        .drop("_part", "_in_part", "_offset")
     )
 
 
