@@ -148,10 +148,11 @@ def infer_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     for c in columns:
         v = F.col(c)
         whole = v.rlike(WHOLE_NUMBER)
+        # NULL values give NULL flags, which bool_and skips.
         checks += [
-            F.bool_and(whole & v.try_cast("int").isNotNull()).alias(f"{c}__int"),
-            F.bool_and(whole & v.try_cast("bigint").isNotNull()).alias(f"{c}__bigint"),
-            F.bool_and(v.rlike(DECIMAL_NUMBER) | v.isin("NaN", "Infinity")).alias(f"{c}__double"),
+            F.bool_and(F.when(v.isNotNull(), whole & v.try_cast("int").isNotNull())).alias(f"{c}__int"),
+            F.bool_and(F.when(v.isNotNull(), whole & v.try_cast("bigint").isNotNull())).alias(f"{c}__bigint"),
+            F.bool_and(F.when(v.isNotNull(), v.rlike(DECIMAL_NUMBER) | v.isin("NaN", "Infinity"))).alias(f"{c}__double"),
         ]
     flags = rows.agg(*checks)
     typed = [
