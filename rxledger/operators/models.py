@@ -122,3 +122,51 @@ def drug_mix_clusters(clean: DataFrame, k: int = 8, seed: int = 7, top_drugs: in
         F.zip_with(vec, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
     ))
     return assigned.select("presc_id", F.col("cluster").cast("int").alias("cluster"), dist.alias("distance"))
+
+
+def specialty_classifier(clean: DataFrame, top_drugs: int = 50, holdout: int = 5, doubt: float = 0.8) -> DataFrame:
+    """Predict each prescriber's specialty from its drug mix with Spark ML's
+    multinomial logistic regression, to flag missing or doubtful labels.
+
+    The label is the prescriber's most frequent specialty (ties to the smaller
+    name). One prescriber in ``holdout`` (by a hash of the id) is held out of
+    training. Per prescriber: the label, the prediction, its probability, the
+    split, and ``doubtful`` when a labelled prescriber is predicted otherwise
+    with probability at least ``doubt``.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import IndexToString, StringIndexer
+    from pyspark.ml.functions import vector_to_array
+
+    table, features = drug_mix_features(clean, top_drugs)
+    labels = (
+        clean.where(F.col("presc_spclt").isNotNull())
+        .groupBy("presc_id", "presc_spclt").agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("presc_id").agg(F.min(F.struct((-F.col("_n")).alias("k"), "presc_spclt")).alias("_best"))
+        .select("presc_id", F.col("_best.presc_spclt").alias("presc_spclt"))
+    )
+    data = VectorAssembler(inputCols=features, outputCol="features").transform(
+        table.join(labels, "presc_id", "left")
+    )
+    split = (
+        F.when(F.col("presc_spclt").isNull(), "unlabeled")
+        .when(F.pmod(F.xxhash64("presc_id"), F.lit(holdout)) == 0, "test")
+        .otherwise("train")
+    )
+    data = data.withColumn("split", split)
+    indexer = StringIndexer(inputCol="presc_spclt", outputCol="label", handleInvalid="keep").fit(
+        data.where(F.col("split") == "train")
+    )
+    model = LogisticRegression(maxIter=50, family="multinomial", featuresCol="features", labelCol="label").fit(
+        indexer.transform(data.where(F.col("split") == "train"))
+    )
+    predicted = IndexToString(inputCol="prediction", outputCol="predicted_spclt", labels=indexer.labels).transform(
+        model.transform(data)
+    )
+    confidence = F.array_max(vector_to_array("probability"))
+    doubtful = (
+        F.col("presc_spclt").isNotNull() & (F.col("predicted_spclt") != F.col("presc_spclt")) & (confidence >= doubt)
+    )
+    return predicted.select(
+        "presc_id", "presc_spclt", "predicted_spclt", confidence.alias("probability"), "split", doubtful.alias("doubtful")
+    )

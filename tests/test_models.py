@@ -57,3 +57,13 @@ def test_clusters_cover_every_prescriber(spark, clean_pdf):
     expected = pdf[pdf.trx_cnt > 0].presc_id.nunique()
     assert len(got) == expected == got.presc_id.nunique()
     assert got.cluster.between(0, 3).all() and (got.distance >= 0).all()
+
+
+def test_classifier_beats_the_majority_class_on_training_rows(spark, clean_pdf):
+    clean, pdf = clean_pdf
+    got = models.specialty_classifier(clean).toPandas()
+    assert got.presc_id.is_unique and set(got.split) <= {"train", "test", "unlabeled"}
+    train = got[got.split == "train"]
+    accuracy = (train.predicted_spclt == train.presc_spclt).mean()
+    majority = train.presc_spclt.value_counts(normalize=True).iloc[0]
+    assert accuracy >= majority
