@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,15 +26,21 @@ def with_global_position(df: DataFrame, order: Sequence[Column], pos_col: str =
     otherwise each reader would repeat the sampling pass and the shuffle of the
     global sort. This runs a job when called.
     """
+    # The global sort reads its input twice (a sampling pass for the range
+    # bounds, then the shuffle), so the input is kept for the duration.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     ordered = (
-        df.orderBy(*order)
+        source.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row_id", F.monotonically_increasing_id())
     )
     # monotonically_increasing_id is (partition index << 33) + index within the partition.
     ordered = ordered.withColumn(
         "_in_part", F.col("_row_id") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    ).drop("_row_id").checkpoint(eager=True)
+    ).drop("_row_id")
+    # Writing the checkpoint reuses the finished shuffle, so the sort runs once.
+    ordered = ordered.checkpoint(eager=True)
+    source.unpersist()
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per sorted partition, so this window and the broadcast below are
     # bounded by the partition count, not by the data.
