@@ -244,23 +244,21 @@ def drug_pareto_by_state(clean: DataFrame, share: tuple[int, int] = (8, 10)) ->
     is exact. The window runs over one row per state and drug.
     """
     num, den = share
-    per_drug = (
-        clean.where(F.col("trx_cnt").isNotNull())
-        .groupBy("presc_state", "drug_name")
-        .agg(F.sum("trx_cnt").cast("bigint").alias("drug_trx"))
-    )
+    per_drug = clean.groupBy("presc_state", "drug_name").agg(F.sum("trx_cnt").cast("bigint").alias("drug_trx"))
     by_state = Window.partitionBy("presc_state")
-    ordered = by_state.orderBy(F.col("drug_trx").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    ordered = by_state.orderBy(F.col("drug_trx").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
     marked = per_drug.select(
         "presc_state",
         "drug_trx",
         F.sum("drug_trx").over(by_state).alias("_total"),
         F.sum("drug_trx").over(ordered).alias("_running"),
     )
+    # Drugs without any count have a NULL sum: they are not counted, and a
+    # state holding only such drugs still gets its row.
     summary = marked.groupBy("presc_state").agg(
-        F.count(F.lit(1)).alias("drugs"),
+        F.count("drug_trx").alias("drugs"),
         F.first("_total").alias("trx_total"),
-        (F.count_if(F.col("_running") * den < F.col("_total") * num) + 1).alias("_k"),
+        (F.count_if(F.col("drug_trx").isNotNull() & (F.col("_running") * den < F.col("_total") * num)) + 1).alias("_k"),
     )
     k = F.when(F.col("trx_total").isNotNull() & (F.col("trx_total") != 0), F.col("_k").cast("int"))
     return summary.select("presc_state", "drugs", F.col("trx_total").cast("bigint").alias("trx_total"), k.alias("drugs_for_80pct"))
@@ -510,14 +508,14 @@ WINDOW w AS (PARTITION BY presc_state ORDER BY trx_total DESC NULLS LAST)
 """)
 
 DRUG_PARETO_BY_STATE_SQL = _sql("""
-SELECT presc_state, count(*) AS drugs, CAST(sum(drug_trx) AS BIGINT) AS trx_total,
-       CASE WHEN sum(drug_trx) <> 0 THEN CAST(count(*) FILTER (WHERE running * 10 < total * 8) + 1 AS INTEGER) END
+SELECT presc_state, count(drug_trx) AS drugs, CAST(sum(drug_trx) AS BIGINT) AS trx_total,
+       CASE WHEN sum(drug_trx) <> 0
+            THEN CAST(count(*) FILTER (WHERE drug_trx IS NOT NULL AND running * 10 < total * 8) + 1 AS INTEGER) END
          AS drugs_for_80pct
 FROM (SELECT presc_state, drug_trx, sum(drug_trx) OVER (PARTITION BY presc_state) AS total,
-             sum(drug_trx) OVER (PARTITION BY presc_state ORDER BY drug_trx DESC
+             sum(drug_trx) OVER (PARTITION BY presc_state ORDER BY drug_trx DESC NULLS LAST
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
-      FROM (SELECT presc_state, drug_name, sum(trx_cnt) AS drug_trx FROM clean_claims
-            WHERE trx_cnt IS NOT NULL GROUP BY ALL))
+      FROM (SELECT presc_state, drug_name, sum(trx_cnt) AS drug_trx FROM clean_claims GROUP BY ALL))
 GROUP BY presc_state
 """)
 

@@ -82,3 +82,19 @@ def test_imputation_keeps_rows_and_valid_counts(spark):
         for r in clean.collect()
     }
     assert direct[("101", "DRUG A")] == 90
+
+
+def test_pareto_keeps_states_without_counts(spark):
+    from rxledger.operators.summaries import drug_pareto_by_state
+
+    # Made-up rows: state ZZ has only unreadable counts.
+    raw = fixtures.claims(spark).unionByName(
+        spark.createDataFrame(
+            [("900", "ZED", "ZOE", "ZTOWN", "ZZ", "Urology", "30", "DRUG A", "abc", "1", "1.00")],
+            fixtures.claims(spark).schema,
+        )
+    )
+    rows = {r.presc_state: r for r in drug_pareto_by_state(clean_claims(raw)).collect()}
+    assert (rows["ZZ"].drugs, rows["ZZ"].trx_total, rows["ZZ"].drugs_for_80pct) == (0, None, None)
+    # IL: 90+79+85+90+70+60+50+500 = 1024 over drugs A (860), B (79), C (85); A alone reaches 80%.
+    assert (rows["IL"].drugs, rows["IL"].trx_total, rows["IL"].drugs_for_80pct) == (3, 1024, 1)
