@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.functions import money, month_index
@@ -170,3 +170,88 @@ def specialty_classifier(clean: DataFrame, top_drugs: int = 50, holdout: int = 5
     return predicted.select(
         "presc_id", "presc_spclt", "predicted_spclt", confidence.alias("probability"), "split", doubtful.alias("doubtful")
     )
+
+
+# Largest drug-factor matrix shipped to every task (bytes); beyond it the
+# recommendations fall back to Spark ML's blocked top-k over all drugs.
+MAX_BROADCAST_FACTORS = 256 * 1024 * 1024
+
+
+def drug_recommendations(
+    clean: DataFrame, k: int = 5, rank: int = 10, max_iter: int = 10, reg: float = 0.1, alpha: float = 1.0, seed: int = 7
+) -> DataFrame:
+    """Score drugs a prescriber does not prescribe yet by factorising the
+    prescriber-by-drug claim matrix (Spark ML ALS with implicit feedback on
+    log claim volumes); returns each prescriber's ``k`` best unseen drugs.
+
+    Prescribers and drugs get dense int ids from global sort positions (no
+    driver-side index). Scoring runs per batch of prescribers in
+    ``mapInPandas`` against the drug factors, which are broadcast only after
+    their size is checked; known drugs are masked, so the top ``k`` is exact.
+    """
+    import numpy as np
+    import pandas as pd
+    from pyspark.ml.recommendation import ALS
+
+    from rxledger.operators.ordering import with_global_position
+
+    spark = clean.sparkSession
+    pairs = clean.where(F.col("trx_cnt") > 0).groupBy("presc_id", "drug_name").agg(
+        F.sum("trx_cnt").cast("double").alias("_w")
+    )
+    users = with_global_position(pairs.select("presc_id").distinct(), [F.col("presc_id")], "_u").withColumn(
+        "user", F.col("_u").cast("int")
+    ).drop("_u")
+    items = with_global_position(pairs.select("drug_name").distinct(), [F.col("drug_name")], "_i").withColumn(
+        "item", F.col("_i").cast("int")
+    ).drop("_i")
+    ratings = pairs.join(users, "presc_id").join(items, "drug_name").select(
+        "user", "item", F.log1p("_w").alias("rating")
+    )
+    model = ALS(
+        rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True, seed=seed,
+        userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop",
+    ).fit(ratings)
+    n_items = model.itemFactors.count()
+    known = ratings.groupBy("user").agg(F.collect_list("item").alias("known"))
+    if n_items * rank * 8 > MAX_BROADCAST_FACTORS:
+        widest = known.agg(F.max(F.size("known"))).first()[0] or 0
+        top = model.recommendForUserSubset(known, k + widest).select("user", F.explode("recommendations").alias("r"))
+        scored = top.select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score")).join(
+            ratings.select("user", "item"), ["user", "item"], "left_anti"
+        )
+        ranked = scored.withColumn(
+            "rank", F.row_number().over(Window.partitionBy("user").orderBy(F.col("score").desc(), "item"))
+        ).where(F.col("rank") <= k)
+    else:
+        factors = model.itemFactors.orderBy("id").collect()
+        ids = np.array([r["id"] for r in factors], dtype=np.int64)
+        matrix = np.array([r["features"] for r in factors], dtype=np.float64)
+        shipped = spark.sparkContext.broadcast((ids, matrix))
+
+        def best_unseen(batches):
+            item_ids, item_matrix = shipped.value
+            position = {int(i): p for p, i in enumerate(item_ids)}
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                scores = np.vstack(pdf["features"].to_numpy()) @ item_matrix.T
+                for row, seen in enumerate(pdf["known"]):
+                    scores[row, [position[int(i)] for i in seen if int(i) in position]] = -np.inf
+                take = min(k, scores.shape[1])
+                order = np.argsort(-scores, axis=1, kind="stable")[:, :take]
+                users_out, items_out, values, ranks = [], [], [], []
+                for row, user in enumerate(pdf["id"].to_numpy()):
+                    for r, col in enumerate(order[row]):
+                        if np.isfinite(scores[row, col]):
+                            users_out.append(int(user))
+                            items_out.append(int(item_ids[col]))
+                            values.append(float(scores[row, col]))
+                            ranks.append(r + 1)
+                yield pd.DataFrame({"user": users_out, "item": items_out, "score": values, "rank": ranks})
+
+        with_known = model.userFactors.join(known.withColumnRenamed("user", "id"), "id")
+        ranked = with_known.mapInPandas(best_unseen, "user int, item int, score double, rank int")
+    return ranked.join(users, "user").join(items, "item").select(
+        "presc_id", "drug_name", "score", F.col("rank").cast("int").alias("rank")
+    )

@@ -67,3 +67,21 @@ def test_classifier_beats_the_majority_class_on_training_rows(spark, clean_pdf):
     accuracy = (train.predicted_spclt == train.presc_spclt).mean()
     majority = train.presc_spclt.value_counts(normalize=True).iloc[0]
     assert accuracy >= majority
+
+
+def _recommendation_properties(recs, pdf):
+    known = set(zip(pdf[pdf.trx_cnt > 0].presc_id, pdf[pdf.trx_cnt > 0].drug_name))
+    assert not any((p, d) in known for p, d in zip(recs.presc_id, recs.drug_name))
+    for _, g in recs.groupby("presc_id"):
+        assert sorted(g["rank"]) == list(range(1, len(g) + 1)) and len(g) <= 5
+        assert list(g.sort_values("rank").score) == sorted(g.score, reverse=True)
+
+
+def test_recommendations_skip_known_drugs_on_both_paths(spark, clean_pdf, monkeypatch):
+    clean, pdf = clean_pdf
+    broadcast = models.drug_recommendations(clean).toPandas()
+    _recommendation_properties(broadcast, pdf)
+    monkeypatch.setattr(models, "MAX_BROADCAST_FACTORS", 0)
+    blocked = models.drug_recommendations(clean).toPandas()
+    _recommendation_properties(blocked, pdf)
+    assert len(blocked) == len(broadcast) > 0
