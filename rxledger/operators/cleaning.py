@@ -82,6 +82,16 @@ def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
+def with_group_mean(df: DataFrame, by: Sequence[str], value: str, out: str) -> DataFrame:
+    """Every row with the mean of ``value`` over its ``by`` group (NULLs
+    ignored), as ``avg(value) OVER (PARTITION BY by)`` gives it, but computed
+    as a partial aggregation joined back, so a hot group is combined map-side
+    instead of being sorted in one task. NULL keys form their own group."""
+    means = df.groupBy(*[F.col(c).alias(f"_m_{c}") for c in by]).agg(F.avg(value).alias(out))
+    cond = [df[c].eqNullSafe(means[f"_m_{c}"]) for c in by]
+    return df.join(means, cond, "left").drop(*[f"_m_{c}" for c in by])
+
+
 def fill_from_group_mean(
     df: DataFrame,
     by: Sequence[str],

@@ -115,3 +115,18 @@ def exact_percentiles(df: DataFrame, by: Sequence[str], value: str, probs: dict[
         v_hi = F.element_at("_at", hi.cast("bigint"))
         result.append((v_lo + frac * (v_hi - v_lo)).alias(name))
     return out.select(*by, "n", *result)
+
+
+def dense_rank_within(
+    df: DataFrame, by: Sequence[str], value: str, descending: bool = True, rank_col: str = "dense_rank"
+) -> DataFrame:
+    """Dense rank (ties share a rank, no gaps) of ``value`` within each ``by``
+    group, NULL values last, for every row.
+
+    The distinct (group, value) pairs are ranked from global sort positions
+    (among distinct values a standard rank is the dense rank) and joined back,
+    so a hot group is neither sorted nor ranked in one task.
+    """
+    distinct_values = df.select(*by, value).distinct()
+    ranked = rank_within(distinct_values, by, value, descending=descending, rank_col=rank_col)
+    return _null_safe_join(df, ranked, [*by, value])
