@@ -27,10 +27,13 @@ def with_global_position(df: DataFrame, order: Sequence[Column], pos_col: str =
     global sort. This runs a job when called.
     """
     # The global sort reads its input twice (a sampling pass for the range
-    # bounds, then the shuffle), so the input is kept for the duration.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    # bounds, then the shuffle), so the input is kept for the duration. A row
+    # id as the last sort key lets range partitioning split even a tie group
+    # holding a large share of the rows; ties stay contiguous.
+    source = df.withColumn("_tiebreak", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
     ordered = (
-        source.orderBy(*order)
+        source.orderBy(*order, F.col("_tiebreak"))
+        .drop("_tiebreak")
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row_id", F.monotonically_increasing_id())
     )
