@@ -29,3 +29,18 @@ def test_scan_is_pruned_and_filtered(spark):
 def test_rank_limit_is_pushed_below_the_shuffle(spark):
     base = oracle.data_dir("sf0.001")
     assert "WindowGroupLimit" in plan(report_plans.top_prescribers(spark, base))
+
+
+def test_latest_rows_shuffle_once(spark):
+    from rxledger.plans import checks
+
+    df = checks.latest_claim_rows(spark, oracle.data_dir("sf0.001"))
+    df.collect()
+    final = plan(df).split("== Initial Plan ==")[0]
+    assert final.count("Exchange hashpartitioning") == 1
+
+
+def test_cleaning_never_windows_over_the_prescriber(spark):
+    base = oracle.data_dir("sf0.001")
+    text = plan(report_plans.clean_claims(spark, base))
+    assert "Window" not in text
