@@ -9,12 +9,18 @@ prescriber's share of claims in the most prescribed drugs.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.functions import money, month_index
+from rxledger.operators.ordering import with_global_position
 
 
 def monthly_trend_forecast(clean_with_month: DataFrame, horizon: int = 3) -> DataFrame:
@@ -115,8 +121,6 @@ def drug_mix_clusters(clean: DataFrame, k: int = 8, seed: int = 7, top_drugs: in
     centres = model.clusterCenters()
     assigned = model.transform(data)
     centre = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])[F.col("cluster")]
-    from pyspark.ml.functions import vector_to_array
-
     vec = vector_to_array("features")
     dist = F.sqrt(F.aggregate(
         F.zip_with(vec, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
@@ -134,10 +138,6 @@ def specialty_classifier(clean: DataFrame, top_drugs: int = 50, holdout: int = 5
     split, and ``doubtful`` when a labelled prescriber is predicted otherwise
     with probability at least ``doubt``.
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import IndexToString, StringIndexer
-    from pyspark.ml.functions import vector_to_array
-
     table, features = drug_mix_features(clean, top_drugs)
     labels = (
         clean.where(F.col("presc_spclt").isNotNull())
@@ -189,12 +189,6 @@ def drug_recommendations(
     ``mapInPandas`` against the drug factors, which are broadcast only after
     their size is checked; known drugs are masked, so the top ``k`` is exact.
     """
-    import numpy as np
-    import pandas as pd
-    from pyspark.ml.recommendation import ALS
-
-    from rxledger.operators.ordering import with_global_position
-
     spark = clean.sparkSession
     pairs = clean.where(F.col("trx_cnt") > 0).groupBy("presc_id", "drug_name").agg(
         F.sum("trx_cnt").cast("double").alias("_w")

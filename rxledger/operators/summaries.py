@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions import money, month_index, whole_number
+from rxledger.functions import days_between, money, month_index, service_month_end, whole_number
 from rxledger.operators.ordering import exact_percentiles, rank_within
 from rxledger.operators.reports import top_n_per_group
 
@@ -331,8 +331,6 @@ def late_arrivals(claims: DataFrame, days: int = 30) -> DataFrame:
     """Per service month: rows, rows and files that landed more than ``days``
     days after the month ended (UTC), and the lag in whole days of the month's
     latest arrival (negative when it landed before the month ended)."""
-    from rxledger.functions import days_between, service_month_end
-
     end = service_month_end("service_month")
     late = (F.unix_micros("landed_at") - F.unix_micros(end)) > F.lit(days * 86_400_000_000)
     out = claims.groupBy("service_month").agg(

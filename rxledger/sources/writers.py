@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxledger.sources.formats import read_table
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -87,11 +89,12 @@ def publish_snapshot(df: DataFrame, store: str, run_id: str, fmt: str = "parquet
 
 
 def _normalized(path: str) -> str:
+    """Scheme and normalized path; local paths with or without ``file:`` agree."""
+    if path.startswith("file:"):
+        path = path[len("file:"):]
     scheme, sep, rest = path.partition("://")
     if not sep:
         scheme, rest = "", path
-    elif scheme == "file":
-        scheme = ""
     return scheme + "|" + posixpath.normpath("/" + rest.lstrip("/"))
 
 
@@ -112,8 +115,6 @@ def copy_dataset(
     an earlier copy. Rows and values are preserved, not bytes. A target inside
     or containing the source is rejected, since overwriting it would delete
     the input while it is read."""
-    from rxledger.sources.formats import read_table
-
     if overlaps(source, target):
         raise ValueError(f"target {target} overlaps source {source}")
     write_table(read_table(spark, source, fmt), target, target_fmt)
