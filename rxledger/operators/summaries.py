@@ -301,7 +301,9 @@ def specialty_drug_lift(clean: DataFrame, n: int = 10, min_prescribers: int = 5)
     )
     specialty = pairs.groupBy(F.col("presc_spclt").alias("_s_spclt")).agg(F.sum("trx_total").alias("_S"))
     drug = pairs.groupBy(F.col("drug_name").alias("_d_drug")).agg(F.sum("trx_total").alias("_D"))
-    # One row: the grand total, joined to every pair on a constant key.
+    # The grand total as a one-row table, broadcast to every pair. It shares
+    # the pairs' aggregation with the main plan, which a scalar subquery
+    # (planned on its own) would recompute.
     grand = pairs.agg(F.sum("trx_total").alias("_T")).withColumn("_one", F.lit(1))
     scored = (
         pairs.join(specialty, pairs["presc_spclt"].eqNullSafe(specialty["_s_spclt"]))
