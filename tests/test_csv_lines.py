@@ -8,12 +8,12 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-import oracle
+import duckcheck
 from rxledger.operators.cleaning import RAW_CLAIM_TEXT_COLUMNS
 from rxledger.sources import csv_lines
 
 
-def reference_rows(table):
+def csv_module_rows(table):
     """Brute force: rebuild every file and read it with csv, aligned by header."""
     files = {}
     for f, n, line in zip(table["source_file"], table["line_no"], table["line"]):
@@ -34,10 +34,10 @@ def reference_rows(table):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_parse_matches_csv_module(spark, scale):
-    path = f"{oracle.data_dir(scale)}/claim_csv_lines.parquet"
+    path = f"{duckcheck.data_dir(scale)}/claim_csv_lines.parquet"
     table = pq.read_table(path).to_pydict()
     got = Counter(tuple(r) for r in csv_lines.parse_claim_lines(spark.read.parquet(path)).collect())
-    assert got == reference_rows(table)
+    assert got == csv_module_rows(table)
 
 
 def lines_df(spark, rows):

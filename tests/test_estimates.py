@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-import oracle
+import duckcheck
 from rxledger.operators import estimates, neighbors
 from rxledger.plans import estimates as estimate_plans
 from rxledger.plans import inputs
@@ -15,7 +15,7 @@ from rxledger.plans import inputs
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def base(request):
-    return oracle.data_dir(request.param)
+    return duckcheck.data_dir(request.param)
 
 
 def test_approx_distinct_within_bounds(spark, base):
@@ -72,9 +72,9 @@ def test_sample_is_repeatable_and_sized(spark, base):
 
 
 def test_neighbors_across_blocks(spark):
-    base = oracle.data_dir("sf0.001")
+    base = duckcheck.data_dir("sf0.001")
     clean = inputs.cleaned_claims(spark, base)
-    oracle.assert_same_rows(neighbors.similar_prescribers(clean, block_size=3), oracle.duck(base),
+    duckcheck.assert_same_rows(neighbors.similar_prescribers(clean, block_size=3), duckcheck.duck(base),
                             neighbors.SIMILAR_PRESCRIBERS_SQL)
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-import oracle
+import duckcheck
 from rxledger.functions import money
 from rxledger.operators import models
 from rxledger.plans import inputs
@@ -12,7 +12,7 @@ from rxledger.plans import inputs
 
 @pytest.fixture(scope="module")
 def clean_pdf(spark):
-    base = oracle.data_dir("sf0.001")
+    base = duckcheck.data_dir("sf0.001")
     clean = inputs.cleaned_claims(spark, base, keep=("service_month",))
     pdf = clean.select("*", money("total_drug_cost").cast("double").alias("amount")).toPandas()
     return clean, pdf
