@@ -22,9 +22,13 @@ from pyspark.sql import functions as F
 from rxledger.functions.parsing import DECIMAL_NUMBER, WHOLE_NUMBER
 from rxledger.operators.cleaning import RAW_CLAIM_TEXT_COLUMNS
 
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside quotes (once the line holds an even number of quotes).
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field: a run of characters other than commas and quotes, quoted
+# segments (which may hold commas) and an unterminated quoted tail, followed by
+# a comma or the end of the line. Every alternative advances, so matching is
+# linear in the line's length.
+_FIELD = r'((?:[^,"]|"[^"]*"|"[^"]*$)*)(?:,|$)'
+# Quoted segments, including one left open at the end of the line.
+_QUOTED = r'"[^"]*(?:"|$)'
 
 
 def line_text(line: Column | str) -> Column:
@@ -36,17 +40,13 @@ def line_text(line: Column | str) -> Column:
 def raw_fields(text: Column) -> Column:
     """Fields of a line as written (quotes kept), split at commas outside quotes.
 
-    A line with an odd number of quotes ends inside a quoted field; a closing
-    quote is added for the split and removed again from the last field.
+    The field count is one plus the commas left once quoted segments are
+    removed; it also trims the empty match a regex search reports at the end
+    of the line.
     """
-    quotes = F.length(text) - F.length(F.regexp_replace(text, '"', ""))
-    odd = (quotes % 2) == 1
-    padded = F.when(odd, F.concat(text, F.lit('"'))).otherwise(text)
-    parts = F.split(padded, _COMMA_OUTSIDE_QUOTES, -1)
-    last = F.size(parts) - 1
-    return F.transform(
-        parts, lambda p, i: F.when(odd & (i == last), F.substring(p, F.lit(1), F.length(p) - 1)).otherwise(p)
-    )
+    outside = F.regexp_replace(text, _QUOTED, "")
+    count = F.length(outside) - F.length(F.regexp_replace(outside, ",", "")) + 1
+    return F.slice(F.regexp_extract_all(text, F.lit(_FIELD), 1), 1, count)
 
 
 def unquote(field: Column) -> Column:
