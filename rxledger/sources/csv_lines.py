@@ -79,10 +79,11 @@ def parse_claim_lines(lines: DataFrame, columns: Sequence[str] = RAW_CLAIM_TEXT_
     (source_file, line_no). Missing trailing fields are NULL, extra fields are
     dropped, and a column the header lacks is NULL."""
     body = lines.where(F.col("line_no") > 1).select("source_file", "line_no", line_text("line").alias("_text"))
-    body = body.where(F.col("_text") != "").select("source_file", "line_no", fields(F.col("_text")).alias("_values"))
+    body = body.where(F.col("_text") != "").select("source_file", "line_no", raw_fields(F.col("_text")).alias("_values"))
     joined = body.join(_headers(lines), "source_file")
+    # Only the fields a column needs are unquoted, as plain expressions.
     picked = [
-        F.get(F.col("_values"), F.array_position(F.col("_header"), name).cast("int") - 1).alias(name)
+        unquote(F.get(F.col("_values"), F.array_position(F.col("_header"), name).cast("int") - 1)).alias(name)
         for name in columns
     ]
     return joined.select("source_file", F.col("line_no").cast("int").alias("line_no"), *picked)
