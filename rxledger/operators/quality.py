@@ -68,9 +68,8 @@ def bad_claim_rows(claims: DataFrame) -> DataFrame:
                  F.col("years_of_exp").alias("raw_value")),
     )
     found = claims.select(
-        "npi", "drug_name", "service_month", "source_file",
-        F.explode(F.filter(problems, lambda p: F.coalesce(p["hit"], F.lit(False)))).alias("_p"),
-    )
+        "npi", "drug_name", "service_month", "source_file", F.explode(problems).alias("_p")
+    ).where(F.col("_p.hit"))
     return found.select("npi", "drug_name", "service_month", "source_file", "_p.problem", "_p.raw_value")
 
 
