@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 # Decimal notation: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Optional sign and digits only.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 # Plain money amount: optional sign, digits and an optional fraction, no symbols.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -27,7 +27,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_spaces(c: Column | str) -> Column:
     """Remove leading and trailing whitespace (blanks, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
 
 
 def first_int(c: Column | str) -> Column:
@@ -147,4 +147,4 @@ def luhn_npi_valid(c: Column | str) -> Column:
         # Digit i (0-based from the left) is doubled when its distance from the
         # right end is odd, which holds for even i.
         total = total + (F.when(d * 2 > 9, d * 2 - 9).otherwise(d * 2) if i % 2 == 0 else d)
-    return F.coalesce(c.rlike("^[0-9]{10}$") & (total % 10 == 0), F.lit(False))
+    return F.coalesce(c.rlike("^[0-9]{10}\\z") & (total % 10 == 0), F.lit(False))

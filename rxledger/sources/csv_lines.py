@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.functions.parsing import DECIMAL_NUMBER, WHOLE_NUMBER
@@ -26,15 +26,15 @@ from rxledger.operators.cleaning import RAW_CLAIM_TEXT_COLUMNS
 # segments (which may hold commas) and an unterminated quoted tail, followed by
 # a comma or the end of the line. Every alternative advances, so matching is
 # linear in the line's length.
-_FIELD = r'((?:[^,"]|"[^"]*"|"[^"]*$)*)(?:,|$)'
+_FIELD = r'((?:[^,"]|"[^"]*"|"[^"]*\z)*)(?:,|\z)'
 # Quoted segments, including one left open at the end of the line.
-_QUOTED = r'"[^"]*(?:"|$)'
+_QUOTED = r'"[^"]*(?:"|\z)'
 
 
 def line_text(line: Column | str) -> Column:
     """The line's content: without a leading U+FEFF or a trailing carriage return."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(F.regexp_replace(line, "^\\ufeff", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^\\ufeff", ""), "\r\\z", "")
 
 
 def raw_fields(text: Column) -> Column:
@@ -67,6 +67,30 @@ def field_count(text: Column) -> Column:
     return F.size(raw_fields(text))
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Landed text files under ``path`` (compressed ones included) as
+    (source_file, line_no, line), lines numbered from 1 and split at line
+    feeds, a carriage return left on its line.
+
+    Each file is read whole into one row and exploded, which keeps a file's
+    line order; landed claim files are bounded (tens of thousands of lines),
+    and every file is its own task.
+    """
+    # text() sets wholetext from its own argument, so it is passed there.
+    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    text = F.regexp_replace("value", "\n\\z", "")
+    return files.select(
+        F.col("_metadata.file_name").alias("source_file"),
+        F.posexplode(F.split(text, "\n", -1)).alias("_pos", "line"),
+    ).select("source_file", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+
+
+def read_claim_csv(spark: SparkSession, path: str, columns: Sequence[str] = RAW_CLAIM_TEXT_COLUMNS) -> DataFrame:
+    """Landed claim CSV files read by each file's own header into ``columns``,
+    all as text (see :func:`parse_claim_lines`)."""
+    return parse_claim_lines(read_lines(spark, path), columns)
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select(
         "source_file", fields(line_text("line")).alias("_header")

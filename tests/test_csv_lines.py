@@ -75,3 +75,25 @@ def test_infer_types(spark):
     df = spark.createDataFrame(data, "a string, b string, c string, d string, e string")
     got = {r.column_name: r.inferred_type for r in csv_lines.infer_types(df, list("abcde")).collect()}
     assert got == {"a": "int", "b": "bigint", "c": "double", "d": "string", "e": "string"}
+
+
+def test_read_landed_files(spark, scratch):
+    # Made-up landed files: one in file order, one reordered with a byte-order
+    # mark and carriage returns, one gzip-compressed.
+    import gzip
+
+    files = {
+        "a.csv": "npi,drug_name\n1000000001,DRUG A\n1000000002,\"DRUG, B\"\n",
+        "b.csv": "﻿drug_name,npi\r\nDRUG C,1000000003\r\n\r\n",
+    }
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    with gzip.open(f"{scratch}/c.csv.gz", "wt", encoding="utf-8", newline="") as fh:
+        fh.write("npi,drug_name\n1000000004,DRUG D\n")
+    lines = {(r.source_file, r.line_no): r.line for r in csv_lines.read_lines(spark, scratch).collect()}
+    assert lines[("b.csv", 1)] == "﻿drug_name,npi\r" and lines[("b.csv", 3)] == "\r"
+    assert ("a.csv", 4) not in lines
+    rows = {(r.npi, r.drug_name) for r in csv_lines.read_claim_csv(spark, scratch).collect()}
+    assert rows == {("1000000001", "DRUG A"), ("1000000002", "DRUG, B"), ("1000000003", "DRUG C"),
+                    ("1000000004", "DRUG D")}
