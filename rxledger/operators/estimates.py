@@ -41,6 +41,13 @@ def frequent_values(df: DataFrame, col: str, share: float, name: str = "est_rows
     return joined.where(F.col(name) >= F.col("_total") * share).select(col, name)
 
 
+def bernoulli_flag(df: DataFrame, fraction: float, seed: int, name: str) -> DataFrame:
+    """Mark each row independently with probability ``fraction`` in column
+    ``name``. Marking the rows of a scan and filtering later keeps the draw tied
+    to the files' row order, which later shuffles do not change."""
+    return df.withColumn(name, F.rand(seed) < F.lit(fraction))
+
+
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``. Applied to
     every row alike, this is the same fraction within every stratum; the same

@@ -82,3 +82,17 @@ def test_bernoulli_fraction_bounds(spark):
     df = spark.range(20000)
     kept = estimates.bernoulli_sample(df, 0.1, 7).count()
     assert abs(kept - 2000) < 4 * math.sqrt(20000 * 0.09)
+
+
+def test_sample_does_not_depend_on_join_strategy(spark):
+    base = duckcheck.data_dir("sf0.001")
+    first = Counter(tuple(r) for r in estimate_plans.sample_claims_by_state(spark, base).collect())
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        second = Counter(tuple(r) for r in estimate_plans.sample_claims_by_state(spark, base).collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert first == second
