@@ -10,6 +10,7 @@ Subpackages:
   compressed reports, snapshots, partitioned tables)
 - ``plans``: whole jobs and table-level entry points taking a session and paths
 - ``streaming``: incremental versions of the reports over landing folders
+- ``session``: the session settings the plans are designed around
 """
 
 __version__ = "0.1.0"
