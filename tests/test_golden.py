@@ -98,3 +98,18 @@ def test_pareto_keeps_states_without_counts(spark):
     assert (rows["ZZ"].drugs, rows["ZZ"].trx_total, rows["ZZ"].drugs_for_80pct) == (0, None, None)
     # IL: 90+79+85+90+70+60+50+500 = 1024 over drugs A (860), B (79), C (85); A alone reaches 80%.
     assert (rows["IL"].drugs, rows["IL"].trx_total, rows["IL"].drugs_for_80pct) == (3, 1024, 1)
+
+
+def test_nan_count_poisons_the_mean(spark):
+    # Made-up prescribers: 801 has a 'NaN' count, 802 only readable ones.
+    rows = [
+        ("801", "A", "10"), ("801", "B", "NaN"), ("801", "C", None),
+        ("802", "A", "10"), ("802", "B", "21"), ("802", "C", None),
+    ]
+    raw = spark.createDataFrame(
+        [(p, None, None, "X", "ST", None, "30", d, c, "1", "1.00") for p, d, c in rows],
+        ", ".join(f"{c} string" for c in fixtures.CLAIM_COLUMNS),
+    )
+    got = {(r.presc_id, r.drug_name): r.trx_cnt for r in clean_claims(raw).collect()}
+    assert got == {("801", "A"): 10, ("801", "B"): None, ("801", "C"): None,
+                   ("802", "A"): 10, ("802", "B"): 21, ("802", "C"): 16}
