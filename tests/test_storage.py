@@ -88,3 +88,22 @@ def test_pipeline_reads_csv_and_reruns(spark, scratch):
         "city_input": 7, "claims_input": 19, "clean_city": 7, "clean_claims": 17,
         "city_report": 6, "top_prescribers": 12,
     }
+
+
+def test_classify_folders_on_a_listing(spark):
+    from rxledger.sources.formats import classify_folders
+
+    # Made-up staging listing, one folder per outcome.
+    listing = [
+        ("/s/pq", "part-0.snappy.parquet", 10), ("/s/pq", "EXPORT_1.PARQUET", 5), ("/s/pq", "_SUCCESS", 0),
+        ("/s/csv", "claims_0.csv.gz", 7), ("/s/csv", "claims_1.CSV", 3), ("/s/csv", ".claims_1.crc", 1),
+        ("/s/mixed", "a.parquet", 1), ("/s/mixed", "b.csv", 2),
+        ("/s/odd", "a.csv", 1), ("/s/odd", "notes.txt", 4), ("/s/odd", "claims_000", 9),
+        ("/s/markers", "_SUCCESS", 0), ("/s/markers", ".part.crc", 1),
+    ]
+    df = spark.createDataFrame(listing, "dir_path string, file_name string, size_bytes bigint")
+    got = {r.dir_path: (r.format, r.data_files, r.data_bytes) for r in classify_folders(df).collect()}
+    assert got == {
+        "/s/pq": ("parquet", 2, 15), "/s/csv": ("csv", 2, 10), "/s/mixed": ("mixed", 2, 3),
+        "/s/odd": ("unknown", 3, 14), "/s/markers": ("empty", 0, 0),
+    }
