@@ -132,7 +132,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_P
     Returns doc_id, score (0 to 1, higher is likelier good), n_passages and
     top_passage, the number from 0 of the passage with the most attention. The
     score sees only the text. Null, empty and blank texts are one empty passage.
-    Without labels of both classes every score is 0.
+    Without labels of both classes every score is next to 0.
     """
 
     def encode(batches):
