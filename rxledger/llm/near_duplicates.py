@@ -22,7 +22,7 @@ from rxledger.llm.tables import components, stored
 
 SHINGLE_WORDS = 5
 BANDS = 32
-PIVOT_ROUNDS = 4
+BLOCK_MEMBERS = 1024
 
 _BREAKS = text.separators()
 _CODES = text.byte_codes(fold_case=True)
@@ -116,6 +116,55 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return shared.where((100 + percent) * F.col("n") >= percent * F.col("total")).select("a", "b")
 
 
+def _across_components(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of one bucket and different components whose sets may be similar enough.
+
+    ``placed`` has band, class_id, component and bands. A bucket is dealt into
+    blocks of about a thousand members, and a task compares two blocks in
+    memory, so no pairs are emitted but those found. Two classes are compared in the
+    first band that they share only. Sets travel as 32-bit hashes; what passes
+    is confirmed on the full ones.
+    """
+    sizes = placed.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"),
+    ).where("low < high").select("band", "blocks")
+    own = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    narrow = sets.select("class_id", F.transform("shingles", lambda h: F.hash(h)).alias("shingles"))
+    members = placed.join(sizes, "band").withColumn("own", own).select("*", other.alias("other")).select(
+        "band", "class_id", "component", "bands", "own",
+        F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
+    ).join(narrow, "class_id")
+
+    def compare(key, table):
+        x, y = key[1].as_py(), key[2].as_py()
+        ids, groups, own = (table.column(name).to_numpy() for name in ("class_id", "component", "own"))
+        shingles = [np.sort(value.values.to_numpy()) for value in table.column("shingles")]
+        counts = np.array(list(map(len, shingles)))
+        bands = np.array(table.column("bands").to_pylist())
+        band = int(np.flatnonzero(bands[0] == key[0].as_py())[0])
+        found = []
+        for i in range(len(ids)):
+            rest = groups[i + 1 :] != groups[i]
+            rest &= np.minimum(counts[i + 1 :], counts[i]) * 100 >= np.maximum(counts[i + 1 :], counts[i]) * percent
+            if x != y:
+                rest &= own[i + 1 :] != own[i]
+            near = np.flatnonzero(rest) + i + 1
+            near = near[~(bands[near, :band] == bands[i, :band]).any(axis=1)]
+            if not len(near):
+                continue
+            values = np.concatenate([shingles[k] for k in near])
+            at = np.minimum(np.searchsorted(shingles[i], values), counts[i] - 1)
+            edges = np.concatenate([[0], np.cumsum(counts[near])[:-1]])
+            shared = np.add.reduceat((shingles[i][at] == values).astype(np.int64), edges)
+            for k in near[(100 + percent) * shared >= percent * (counts[i] + counts[near])]:
+                found.append((min(ids[i], ids[k]), max(ids[i], ids[k])))
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return members.groupBy("band", "x", "y").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, bands: int = BANDS) -> DataFrame:
     """Group documents linked by ``100 * shared shingles >= percent * union``.
 
@@ -126,12 +175,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75, bands: int = BANDS) -> D
     Repeated rows get equal results. Other columns are ignored.
 
     Documents with equal sets form one class, and only classes are compared.
-    Within a bucket of classes that share a band, members are first compared
-    with one pivot, anew in each round under another order, so a large group
-    costs one comparison per member. What then still lies in one bucket but in
-    different components is compared pair by pair, so no link is lost to a
-    pivot. With 32 bands, two documents at exactly 0.75 share no band about
-    once in 200,000 pairs.
+    Within a bucket of classes that share a band, every member is first
+    compared with the smallest one, so a large group of copies costs one
+    comparison per member. Members of one bucket that are then still in
+    different components are compared with each other in blocks, so no link is
+    lost. With 32 bands, two documents at exactly 0.75 share no band about once
+    in 200,000 pairs.
     """
     signed = stored(signatures(docs, bands), "signatures")
     digest = ["digest_a", "digest_b", "n_shingles"]
@@ -141,44 +190,29 @@ def near_duplicates(docs: DataFrame, percent: int = 75, bands: int = BANDS) -> D
         "classes",
     )
     keyed = classes.select("class_id", F.explode("bands").alias("band"))
-    shared = keyed.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    members = stored(keyed.join(shared.where("low < high").select("band"), "band"), "buckets")
+    shared = keyed.groupBy("band").agg(F.min("class_id").alias("pivot"), F.max("class_id").alias("high"))
+    members = stored(keyed.join(shared.where("pivot < high").select("band", "pivot"), "band"), "buckets")
     wanted = members.select(F.col("class_id").alias("doc_id")).distinct()
     sets = stored(_full_sets(text.id_and_text(docs).join(wanted, "doc_id")).dropDuplicates(["class_id"]), "shingles")
 
-    links = None
-    groups = members.select(F.col("class_id").alias("node"), F.col("class_id").alias("component")).limit(0)
-    for turn in range(PIVOT_ROUNDS + 1):
-        placed = members.join(groups, F.col("class_id") == F.col("node"), "left").select(
-            "band", "class_id", F.coalesce("component", "class_id").alias("component")
-        )
-        rank = F.xxhash64("class_id", F.lit(turn)) if turn else F.col("class_id")
-        order = F.struct(rank.alias("rank"), "class_id", "component")
-        open_buckets = placed.groupBy("band").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.min(order).alias("pivot")
-        ).where("low < high")
-        if turn < PIVOT_ROUNDS:
-            pairs = placed.join(open_buckets, "band").where("component <> pivot.component").select(
-                F.col("pivot.class_id").alias("x"), F.col("class_id").alias("y")
-            )
-        else:
-            rest = stored(placed.join(open_buckets.select("band"), "band"), "open-buckets")
-            other = rest.select("band", F.col("class_id").alias("x"), F.col("component").alias("x_component"))
-            pairs = rest.withColumnRenamed("class_id", "y").join(other, "band").where(
-                "x_component < component"
-            ).select("x", "y")
-        pairs = stored(
-            pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "pairs"
-        )
-        if pairs.isEmpty():
-            break
-        found = stored(_confirmed(pairs, sets, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        groups = components(links)
-    located = classes.join(groups, F.col("class_id") == F.col("node"), "left").select(
-        *digest, F.coalesce("component", "class_id").alias("component_id")
+    pairs = members.where("pivot < class_id").select(F.col("pivot").alias("a"), F.col("class_id").alias("b")).distinct()
+    links = stored(_confirmed(pairs, sets, percent), "links")
+    placed = _located(members.select("band", "class_id"), components(links)).join(
+        classes.select("class_id", "bands"), "class_id"
     )
-    return signed.join(located, digest, "left").select(
+    more = stored(_across_components(placed, sets, percent).distinct(), "pairs")
+    links = links.unionByName(stored(_confirmed(more, sets, percent), "links"))
+    located = _located(classes.select(*digest, "class_id"), components(links)).withColumnRenamed(
+        "component", "component_id"
+    )
+    return signed.join(located.drop("class_id"), digest, "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def _located(classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each class's component, itself if it has no links."""
+    return classes.join(groups, F.col("class_id") == F.col("node"), "left").select(
+        *classes.columns, F.coalesce("component", "class_id").alias("component")
+    )
