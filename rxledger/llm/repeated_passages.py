@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.llm import text
-from rxledger.llm.tables import stored
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 10
@@ -143,7 +142,7 @@ def _later_windows(docs: DataFrame, bits: int) -> DataFrame:
     """Windows whose words also start earlier: doc_id and place, grouped exactly by a 128-bit hash."""
     sketch = docs.sparkSession.sparkContext.broadcast(_sketch(docs, bits))
 
-    def candidates(batches):
+    def candidates(batches, settled: bool):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             found = []
@@ -170,17 +169,19 @@ def _later_windows(docs: DataFrame, bits: int) -> DataFrame:
             new = np.ones(len(a), bool)
             new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
             head = np.maximum.accumulate(np.where(new, np.arange(len(a)), 0))
-            later = (doc != doc[head]) | (at != at[head])
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array(doc, pa.int64()), "at": pa.array(at, pa.int32()),
-                "hash_a": pa.array(a.view(np.int64), pa.int64(), mask=later),
-                "hash_b": pa.array(b.view(np.int64), pa.int64(), mask=later),
-            })
-
-    windows = stored(docs.mapInArrow(candidates, "doc_id long, at int, hash_a long, hash_b long"), "windows")
+            rows = np.flatnonzero(((doc != doc[head]) | (at != at[head])) == settled)
+            columns = {"doc_id": pa.array(doc[rows], pa.int64()), "at": pa.array(at[rows], pa.int32())}
+            if not settled:
+                columns["hash_a"] = pa.array(a[rows].view(np.int64), pa.int64())
+                columns["hash_b"] = pa.array(b[rows].view(np.int64), pa.int64())
+            yield pa.RecordBatch.from_pydict(columns)
+
+    # Hashing twice is cheaper than storing every candidate for both uses.
+    within = docs.mapInArrow(lambda batches: candidates(batches, True), "doc_id long, at int")
+    heads = docs.mapInArrow(lambda batches: candidates(batches, False), "doc_id long, at int, hash_a long, hash_b long")
     order = Window.partitionBy("hash_a", "hash_b").orderBy("doc_id", "at")
-    across = windows.where("hash_a is not null").withColumn("place", F.rank().over(order)).where("place > 1")
-    return windows.where("hash_a is null").select("doc_id", "at").unionByName(across.select("doc_id", "at"))
+    across = heads.withColumn("place", F.rank().over(order)).where("place > 1")
+    return within.unionByName(across.select("doc_id", "at"))
 
 
 def remove_repeated_passages(docs: DataFrame, with_text: bool = False) -> DataFrame:
