@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from rxledger.operators.cleaning import CLEAN_CLAIM_COLUMNS, RAW_CLAIM_COLUMNS, clean_city, clean_claims
 from rxledger.operators.reports import CITY_REPORT_COLUMNS, TOP_PRESCRIBER_COLUMNS, city_report, top_prescribers
 from rxledger.plans import inputs
-from rxledger.sources.formats import read_table
+from rxledger.sources.csv_lines import read_claim_csv
+from rxledger.sources.formats import detect_format, read_table
 from rxledger.sources.writers import (
     copy_dataset,
     fresh_dir,
@@ -66,7 +67,8 @@ def run_pipeline(spark: SparkSession, city_path: str, claims_path: str, out_dir:
     released at the end.
     """
     city_raw = read_table(spark, city_path)
-    claims_raw = read_table(spark, claims_path)
+    is_csv = detect_format(spark, claims_path) == "csv"
+    claims_raw = read_claim_csv(spark, claims_path) if is_csv else read_table(spark, claims_path, "parquet")
     cities = clean_city(city_raw)
     claims = clean_claims(claims_raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -24,11 +24,11 @@ from rxledger.operators.cleaning import RAW_CLAIM_TEXT_COLUMNS
 
 # One field: a run of characters other than commas and quotes, quoted
 # segments (which may hold commas) and an unterminated quoted tail, followed by
-# a comma or the end of the line. Every alternative advances, so matching is
-# linear in the line's length.
-_FIELD = r'((?:[^,"]|"[^"]*"|"[^"]*\z)*)(?:,|\z)'
+# a comma or the end of the line. The possessive repeats never step back, so matching is
+# linear in the line's length and needs no stack however long a field is.
+_FIELD = r'((?:[^,"]++|"[^"]*+"|"[^"]*+\z)*+)(?:,|\z)'
 # Quoted segments, including one left open at the end of the line.
-_QUOTED = r'"[^"]*(?:"|\z)'
+_QUOTED = r'"[^"]*+(?:"|\z)'
 
 
 def line_text(line: Column | str) -> Column:

@@ -106,7 +106,7 @@ def read_table(
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        reader = spark.read.option("header", header)
+        reader = spark.read.option("header", header).option("escape", '"')
         if schema is not None:
             reader = reader.schema(schema)
         elif infer_schema:

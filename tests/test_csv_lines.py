@@ -97,3 +97,28 @@ def test_read_landed_files(spark, scratch):
     rows = {(r.npi, r.drug_name) for r in csv_lines.read_claim_csv(spark, scratch).collect()}
     assert rows == {("1000000001", "DRUG A"), ("1000000002", "DRUG, B"), ("1000000003", "DRUG C"),
                     ("1000000004", "DRUG D")}
+
+
+def test_landed_claims_feed_the_job_by_header(spark, scratch):
+    """Quoted commas, another column order and a very long field; all rows are made up for the test."""
+    from rxledger.operators.cleaning import RAW_CLAIM_TEXT_COLUMNS as columns
+    from rxledger.plans.jobs import run_pipeline
+
+    import os
+
+    os.makedirs(f"{scratch}/claims")
+    os.makedirs(f"{scratch}/city")
+    row = dict.fromkeys(columns, "") | {
+        "npi": "1", "nppes_provider_city": "YORK", "nppes_provider_state": "NY", "years_of_exp": "= 25.0",
+        "drug_name": "ZED", "total_claim_count": "12", "service_month": "2025-01",
+        "nppes_provider_last_org_name": '"SMITH ""A"", INC"',
+    }
+    for name, order, last in (("a", columns, row["nppes_provider_last_org_name"]), ("b", columns[::-1], "x" * 100_000)):
+        values = row | {"nppes_provider_last_org_name": last, "npi": name}
+        with open(f"{scratch}/claims/{name}.csv", "w") as file:
+            file.write(",".join(order) + "\n" + ",".join(values[c] for c in order) + "\n")
+    with open(f"{scratch}/city/city.csv", "w") as file:
+        file.write("city,state_id,state_name,county_name,population,zips,lat,lng,city_id\nYork,NY,New York,K,5,1 2,1,1,1\n")
+    run_pipeline(spark, f"{scratch}/city", f"{scratch}/claims", f"{scratch}/out")
+    report = spark.read.json(f"{scratch}/out/city_report").first()
+    assert (report.city, report.trx_counts, report.presc_counts) == ("YORK", 24, 2)
