@@ -4,7 +4,7 @@ drug-mix clusters.
 Forecasts and anomaly scores are closed-form statistics computed from
 map-side aggregated sums, so every drug or peer group is fitted in parallel
 without collecting a group. Clusters use Spark ML's k-means over each
-prescriber's share of claims in the most prescribed drugs.
+prescriber's share of claims in every drug.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,30 +25,32 @@ from rxledger.operators.ordering import with_global_position
 
 def monthly_trend_forecast(clean_with_month: DataFrame, horizon: int = 3) -> DataFrame:
     """Per drug: a least-squares linear trend over its monthly claim and cost
-    totals, projected ``horizon`` months past its last month.
+    totals, projected to the ``horizon`` months after the data's last month.
 
-    The fit per drug is closed form from five sums (n, sum t, sum t^2, sum y,
-    sum t*y) aggregated map-side. A drug with one month is projected flat.
+    The fit per drug is closed form from sums aggregated map-side. Each measure
+    is fitted on the months that have it: one such month gives a flat forecast,
+    none gives NULL. Forecasts are never below 0.
     """
     monthly = clean_with_month.groupBy("drug_name", "service_month").agg(
         F.sum("trx_cnt").cast("double").alias("trx"),
         F.sum(money("total_drug_cost")).cast("double").alias("cost"),
     ).withColumn("t", month_index("service_month").cast("double"))
-    sums = monthly.groupBy("drug_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("t").alias("st"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"),
-        F.max("t").alias("last_t"),
-        *[F.sum(y).alias(f"s_{y}") for y in ("trx", "cost")],
-        *[F.sum(F.col("t") * F.col(y)).alias(f"st_{y}") for y in ("trx", "cost")],
-        *[F.count(y).alias(f"n_{y}") for y in ("trx", "cost")],
+    sums = []
+    for y in ("trx", "cost"):
+        t = F.when(F.col(y).isNotNull(), F.col("t"))
+        sums += [F.count(y).alias(f"n_{y}"), F.sum(t).alias(f"t_{y}"), F.sum(t * t).alias(f"tt_{y}"),
+                 F.sum(y).alias(f"s_{y}"), F.sum(t * F.col(y)).alias(f"st_{y}")]
+    last = clean_with_month.agg(F.max(month_index("service_month")).cast("double").alias("last_t"))
+    drugs = monthly.groupBy("drug_name").agg(F.count(F.lit(1)).alias("n"), *sums).withColumn("_one", F.lit(1)).join(
+        F.broadcast(last.withColumn("_one", F.lit(1))), "_one"
     )
-    denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
     fits = []
     for y in ("trx", "cost"):
-        slope = F.when(denom != 0, (F.col("n") * F.col(f"st_{y}") - F.col("st") * F.col(f"s_{y}")) / denom).otherwise(0.0)
-        fits += [slope.alias(f"b_{y}"), ((F.col(f"s_{y}") - slope * F.col("st")) / F.col("n")).alias(f"a_{y}")]
-    fitted = sums.select("drug_name", "last_t", "n", *fits)
+        n, st, total = (F.col(f"{c}_{y}") for c in ("n", "t", "s"))
+        denom = n * F.col(f"tt_{y}") - st * st
+        slope = F.when(denom > 0, (n * F.col(f"st_{y}") - st * total) / denom).otherwise(0.0)
+        fits += [slope.alias(f"b_{y}"), F.when(n > 0, (total - slope * st) / n).alias(f"a_{y}")]
+    fitted = drugs.select("drug_name", "last_t", "n", *fits)
     ahead = fitted.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     t = F.col("last_t") + F.col("step")
     month = t.cast("int")
@@ -57,8 +59,8 @@ def monthly_trend_forecast(clean_with_month: DataFrame, horizon: int = 3) -> Dat
         "drug_name",
         label.alias("forecast_month"),
         "step",
-        (F.col("a_trx") + F.col("b_trx") * t).alias("trx_forecast"),
-        (F.col("a_cost") + F.col("b_cost") * t).alias("cost_forecast"),
+        F.when(F.col("a_trx").isNotNull(), F.greatest(F.col("a_trx") + F.col("b_trx") * t, F.lit(0.0))).alias("trx_forecast"),
+        F.when(F.col("a_cost").isNotNull(), F.greatest(F.col("a_cost") + F.col("b_cost") * t, F.lit(0.0))).alias("cost_forecast"),
         F.col("n").alias("months_used"),
     )
 
@@ -90,33 +92,26 @@ def peer_anomaly_scores(clean: DataFrame, peers: tuple[str, ...] = ("presc_spclt
     return scored.withColumn("score", F.sqrt(F.col("z_volume") ** 2 + F.col("z_cost") ** 2))
 
 
-def drug_mix_features(clean: DataFrame, top_drugs: int = 50) -> tuple[DataFrame, list[str]]:
-    """Per prescriber, the share of its claims in each of the ``top_drugs``
-    most prescribed drugs (a bounded list, picked by one aggregation), plus the
-    share outside them; returns the table and the feature column names."""
-    rows = clean.where(F.col("trx_cnt") > 0)
-    top = [
-        r[0] for r in rows.groupBy("drug_name").agg(F.sum("trx_cnt").alias("t"))
-        .orderBy(F.col("t").desc(), "drug_name").limit(top_drugs).collect()
-    ]
-    features = [f"d{i:03d}" for i in range(len(top))]
-    shares = rows.groupBy("presc_id").agg(
-        F.sum("trx_cnt").alias("_total"),
-        *[F.sum(F.when(F.col("drug_name") == d, F.col("trx_cnt")).otherwise(0)).alias(f) for d, f in zip(top, features)],
-    )
-    out = shares.select(
-        "presc_id", *[(F.col(f) / F.col("_total")).alias(f) for f in features],
-        (1 - sum((F.col(f) for f in features), F.lit(0)) / F.col("_total")).alias("d_other"),
-    )
-    return out, [*features, "d_other"]
+def drug_mix_features(clean: DataFrame) -> DataFrame:
+    """Per prescriber, the share of its claims in every drug, as a vector in
+    the order of the drugs' names. The names are one row, bounded by the drug
+    catalogue; the result is checkpointed, since models read it many times."""
+    rows = clean.where(F.col("trx_cnt") > 0).groupBy("presc_id", "drug_name").agg(F.sum("trx_cnt").alias("claims"))
+    names = rows.agg(F.array_sort(F.collect_set("drug_name")).alias("names")).withColumn("_one", F.lit(1))
+    mixes = rows.groupBy("presc_id").agg(
+        F.sum("claims").alias("total"), F.map_from_entries(F.collect_list(F.struct("drug_name", "claims"))).alias("mix")
+    ).withColumn("_one", F.lit(1))
+    shares = F.transform("names", lambda name: F.coalesce(F.try_element_at("mix", name) / F.col("total"), F.lit(0.0)))
+    return mixes.join(F.broadcast(names), "_one").select(
+        "presc_id", array_to_vector(shares).alias("features")
+    ).checkpoint()
 
 
-def drug_mix_clusters(clean: DataFrame, k: int = 8, seed: int = 7, top_drugs: int = 50) -> DataFrame:
+def drug_mix_clusters(clean: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Group prescribers into ``k`` clusters of similar drug mix with Spark
     ML's k-means (k-means|| start, iterative refinement); returns each
     prescriber's cluster and its distance to the cluster centre."""
-    table, features = drug_mix_features(clean, top_drugs)
-    data = VectorAssembler(inputCols=features, outputCol="features").transform(table)
+    data = drug_mix_features(clean)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
     centres = model.clusterCenters()
     assigned = model.transform(data)
@@ -128,7 +123,7 @@ def drug_mix_clusters(clean: DataFrame, k: int = 8, seed: int = 7, top_drugs: in
     return assigned.select("presc_id", F.col("cluster").cast("int").alias("cluster"), dist.alias("distance"))
 
 
-def specialty_classifier(clean: DataFrame, top_drugs: int = 50, holdout: int = 5, doubt: float = 0.8) -> DataFrame:
+def specialty_classifier(clean: DataFrame, holdout: int = 5, doubt: float = 0.8) -> DataFrame:
     """Predict each prescriber's specialty from its drug mix with Spark ML's
     multinomial logistic regression, to flag missing or doubtful labels.
 
@@ -138,16 +133,13 @@ def specialty_classifier(clean: DataFrame, top_drugs: int = 50, holdout: int = 5
     split, and ``doubtful`` when a labelled prescriber is predicted otherwise
     with probability at least ``doubt``.
     """
-    table, features = drug_mix_features(clean, top_drugs)
     labels = (
         clean.where(F.col("presc_spclt").isNotNull())
         .groupBy("presc_id", "presc_spclt").agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("presc_id").agg(F.min(F.struct((-F.col("_n")).alias("k"), "presc_spclt")).alias("_best"))
         .select("presc_id", F.col("_best.presc_spclt").alias("presc_spclt"))
     )
-    data = VectorAssembler(inputCols=features, outputCol="features").transform(
-        table.join(labels, "presc_id", "left")
-    )
+    data = drug_mix_features(clean).join(labels, "presc_id", "left")
     split = (
         F.when(F.col("presc_spclt").isNull(), "unlabeled")
         .when(F.pmod(F.xxhash64("presc_id"), F.lit(holdout)) == 0, "test")

@@ -23,16 +23,25 @@ def test_forecast_matches_polyfit(spark, clean_pdf):
     got = models.monthly_trend_forecast(clean).toPandas()
     monthly = pdf.groupby(["drug_name", "service_month"], dropna=False)["trx_cnt"].sum(min_count=1).reset_index()
     monthly["t"] = monthly["service_month"].str[:4].astype(int) * 12 + monthly["service_month"].str[5:7].astype(int) - 1
-    checked = 0
+    last = monthly["t"].max()
+    assert set(got.forecast_month) == {"2026-01", "2026-02", "2026-03"} and len(got) == 3 * monthly.drug_name.nunique()
     for drug, g in monthly.groupby("drug_name"):
         g = g.dropna(subset=["trx_cnt"])
-        if len(g) < 3 or len(g) != len(monthly[monthly.drug_name == drug]):
-            continue
-        slope, intercept = np.polyfit(g["t"], g["trx_cnt"].astype(float), 1)
         mine = got[(got.drug_name == drug) & (got.step == 1)].iloc[0]
-        assert mine.trx_forecast == pytest.approx(intercept + slope * (g["t"].max() + 1), rel=1e-6, abs=1e-6)
-        checked += 1
-    assert checked > 0
+        if g.empty:
+            assert mine.trx_forecast != mine.trx_forecast
+            continue
+        y = g["trx_cnt"].astype(float)
+        slope, intercept = np.polyfit(g["t"], y, 1) if len(g) > 1 else (0.0, y.iloc[0])
+        assert mine.trx_forecast == pytest.approx(max(0, intercept + slope * (last + 1)), rel=1e-6, abs=1e-5)
+
+
+def test_rare_drugs_shape_the_mix(spark):
+    rows = [(f"p{i % 9}", f"drug{i:03d}", 10) for i in range(80)] + [("p0", "rare", 1)]
+    mix = models.drug_mix_features(spark.createDataFrame(rows, "presc_id string, drug_name string, trx_cnt int"))
+    vectors = {row.presc_id: row.features.toArray() for row in mix.collect()}
+    assert all(len(v) == 81 and v.sum() == pytest.approx(1) for v in vectors.values())
+    assert vectors["p0"][-1] > 0 == vectors["p1"][-1]
 
 
 def test_anomaly_scores_match_pandas(spark, clean_pdf):
