@@ -1,6 +1,6 @@
 """Approximate aggregates, samples and fitted models over cleaned claims.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna for quantiles)
+Sketches (theta sketches for distinct counts, Greenwald-Khanna for quantiles)
 merge map-side, so their memory per group is fixed however hot the group is.
 The regression is computed from two passes of plain sums, which Spark
 combines map-side as well.
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from rxledger.functions import lenient_double, money, round_half_up_int, whole_number
 
 
-def approx_distinct_by(df: DataFrame, by: list[str], col: str, name: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ``col`` per ``by`` group (HyperLogLog++, relative
-    standard deviation ``rsd``); independent of row order."""
-    return df.groupBy(*by).agg(F.approx_count_distinct(col, rsd).alias(name))
+def approx_distinct_by(df: DataFrame, by: list[str], col: str, name: str, log_entries: int = 14) -> DataFrame:
+    """Estimated distinct ``col`` per ``by`` group from a theta sketch, which
+    is exact up to ``2 ** log_entries`` values; independent of row order."""
+    sketch = F.theta_sketch_agg(col, log_entries)
+    return df.groupBy(*by).agg(F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("long").alias(name))
 
 
 def approx_quantiles_by(
@@ -42,10 +43,11 @@ def frequent_values(df: DataFrame, col: str, share: float, name: str = "est_rows
 
 
 def bernoulli_flag(df: DataFrame, fraction: float, seed: int, name: str) -> DataFrame:
-    """Mark each row independently with probability ``fraction`` in column
-    ``name``. Marking the rows of a scan and filtering later keeps the draw tied
-    to the files' row order, which later shuffles do not change."""
-    return df.withColumn(name, F.rand(seed) < F.lit(fraction))
+    """Mark each row of a file scan with probability ``fraction`` in column
+    ``name``. The draw is a hash of the seed, the file's name and the row's
+    place in it, so neither file splits nor later shuffles change it."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 32))
+    return df.withColumn(name, draw < F.lit(int(fraction * (1 << 32))))
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:

@@ -155,9 +155,9 @@ def coalesce_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each keyed claim row's count, or its prescriber's rounded mean when the
     count is missing: the first non-NULL of the two."""
     rows = window_partition_avg(spark, base_dir)
-    value = F.when(F.col("total_claim_count").isNull(), F.round("presc_mean")).otherwise(F.col("count_value"))
+    mean = F.when(F.col("total_claim_count").isNull(), F.round("presc_mean"))
     return rows.select("presc_id", "drug_name", "total_claim_count",
-                       F.coalesce(value, F.lit(None).cast("double")).alias("filled_value"))
+                       F.coalesce("count_value", mean).alias("filled_value"))
 
 
 def impute_group_mean(spark: SparkSession, base_dir: str) -> DataFrame:
