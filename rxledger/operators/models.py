@@ -164,9 +164,8 @@ def specialty_classifier(clean: DataFrame, holdout: int = 5, doubt: float = 0.8)
     )
 
 
-# Largest drug-factor matrix shipped to every task (bytes); beyond it the
-# recommendations fall back to Spark ML's blocked top-k over all drugs.
-MAX_BROADCAST_FACTORS = 256 * 1024 * 1024
+# Drugs scored at once; each block's factors are broadcast and bounded by this.
+ITEM_BLOCK = 20_000
 
 
 def drug_recommendations(
@@ -178,8 +177,8 @@ def drug_recommendations(
 
     Prescribers and drugs get dense int ids from global sort positions (no
     driver-side index). Scoring runs per batch of prescribers in
-    ``mapInPandas`` against the drug factors, which are broadcast only after
-    their size is checked; known drugs are masked, so the top ``k`` is exact.
+    ``mapInPandas`` against one bounded block of drug factors after another;
+    known drugs are masked and the blocks' best merged, so the top ``k`` is exact.
     """
     spark = clean.sparkSession
     pairs = clean.where(F.col("trx_cnt") > 0).groupBy("presc_id", "drug_name").agg(
@@ -198,46 +197,42 @@ def drug_recommendations(
         rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True, seed=seed,
         userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop",
     ).fit(ratings)
-    n_items = model.itemFactors.count()
     known = ratings.groupBy("user").agg(F.collect_list("item").alias("known"))
-    if n_items * rank * 8 > MAX_BROADCAST_FACTORS:
-        widest = known.agg(F.max(F.size("known"))).first()[0] or 0
-        top = model.recommendForUserSubset(known, k + widest).select("user", F.explode("recommendations").alias("r"))
-        scored = top.select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score")).join(
-            ratings.select("user", "item"), ["user", "item"], "left_anti"
-        )
-        ranked = scored.withColumn(
-            "rank", F.row_number().over(Window.partitionBy("user").orderBy(F.col("score").desc(), "item"))
-        ).where(F.col("rank") <= k)
-    else:
-        factors = model.itemFactors.orderBy("id").collect()
-        ids = np.array([r["id"] for r in factors], dtype=np.int64)
-        matrix = np.array([r["features"] for r in factors], dtype=np.float64)
-        shipped = spark.sparkContext.broadcast((ids, matrix))
+    with_known = model.userFactors.join(known.withColumnRenamed("user", "id"), "id")
+
+    def best_of_block(first: int) -> DataFrame:
+        factors = model.itemFactors.where(F.col("id").between(first, first + ITEM_BLOCK - 1)).orderBy("id").collect()
+        shipped = spark.sparkContext.broadcast((
+            np.array([r["id"] for r in factors], dtype=np.int64),
+            np.array([r["features"] for r in factors], dtype=np.float64).reshape(len(factors), -1),
+        ))
 
         def best_unseen(batches):
-            item_ids, item_matrix = shipped.value
-            position = {int(i): p for p, i in enumerate(item_ids)}
+            ids, matrix = shipped.value
             for pdf in batches:
-                if pdf.empty:
+                if pdf.empty or not len(ids):
                     continue
-                scores = np.vstack(pdf["features"].to_numpy()) @ item_matrix.T
-                for row, seen in enumerate(pdf["known"]):
-                    scores[row, [position[int(i)] for i in seen if int(i) in position]] = -np.inf
-                take = min(k, scores.shape[1])
-                order = np.argsort(-scores, axis=1, kind="stable")[:, :take]
-                users_out, items_out, values, ranks = [], [], [], []
-                for row, user in enumerate(pdf["id"].to_numpy()):
-                    for r, col in enumerate(order[row]):
-                        if np.isfinite(scores[row, col]):
-                            users_out.append(int(user))
-                            items_out.append(int(item_ids[col]))
-                            values.append(float(scores[row, col]))
-                            ranks.append(r + 1)
-                yield pd.DataFrame({"user": users_out, "item": items_out, "score": values, "rank": ranks})
-
-        with_known = model.userFactors.join(known.withColumnRenamed("user", "id"), "id")
-        ranked = with_known.mapInPandas(best_unseen, "user int, item int, score double, rank int")
+                scores = np.vstack(pdf["features"].to_numpy()) @ matrix.T
+                rows = np.repeat(np.arange(len(pdf)), pdf["known"].map(len))
+                seen = np.concatenate(pdf["known"].to_numpy())
+                at = np.minimum(np.searchsorted(ids, seen), len(ids) - 1)
+                here = ids[at] == seen
+                scores[rows[here], at[here]] = -np.inf
+                order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+                best = np.take_along_axis(scores, order, axis=1)
+                row, place = np.nonzero(np.isfinite(best))
+                yield pd.DataFrame({
+                    "user": pdf["id"].to_numpy()[row], "item": ids[order[row, place]], "score": best[row, place]
+                })
+
+        return with_known.mapInPandas(best_unseen, "user int, item int, score double")
+
+    last = model.itemFactors.agg(F.max("id")).first()[0] or 0
+    found = best_of_block(0)
+    for first in range(ITEM_BLOCK, last + 1, ITEM_BLOCK):
+        found = found.unionByName(best_of_block(first))
+    best = Window.partitionBy("user").orderBy(F.col("score").desc(), "item")
+    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.join(users, "user").join(items, "item").select(
         "presc_id", "drug_name", "score", F.col("rank").cast("int").alias("rank")
     )

@@ -86,11 +86,12 @@ def _recommendation_properties(recs, pdf):
         assert list(g.sort_values("rank").score) == sorted(g.score, reverse=True)
 
 
-def test_recommendations_skip_known_drugs_on_both_paths(spark, clean_pdf, monkeypatch):
+def test_recommendations_skip_known_drugs_in_any_blocks(spark, clean_pdf, monkeypatch):
     clean, pdf = clean_pdf
-    broadcast = models.drug_recommendations(clean).toPandas()
-    _recommendation_properties(broadcast, pdf)
-    monkeypatch.setattr(models, "MAX_BROADCAST_FACTORS", 0)
-    blocked = models.drug_recommendations(clean).toPandas()
-    _recommendation_properties(blocked, pdf)
-    assert len(blocked) == len(broadcast) > 0
+    whole = models.drug_recommendations(clean).toPandas()
+    _recommendation_properties(whole, pdf)
+    monkeypatch.setattr(models, "ITEM_BLOCK", 40)
+    blocks = models.drug_recommendations(clean).toPandas()
+    keys = ["presc_id", "rank", "drug_name"]
+    assert set(whole[keys].itertuples(index=False)) == set(blocks[keys].itertuples(index=False))
+
