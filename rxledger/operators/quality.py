@@ -73,6 +73,45 @@ def bad_claim_rows(claims: DataFrame) -> DataFrame:
     return found.select("npi", "drug_name", "service_month", "source_file", "_p.problem", "_p.raw_value")
 
 
+def fill_rate_problems(claims: DataFrame) -> DataFrame:
+    """Claim rows whose 30-day fill count cannot fit their claim count and days
+    of supply. A claim for d days makes d / 30 fills, but at least one, so fills
+    lie between the larger of claims and supply / 30 and the sum of both; 0.05
+    is allowed for rounding. Rows without three plain unsigned numbers, or with
+    no claims, cannot be judged and are left out."""
+
+    def number(name: str) -> Column:
+        text = F.regexp_replace(name, "^ +| +$", "")
+        return F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?\z"), text).try_cast("decimal(28,6)")
+
+    claims_, fills, supply = map(number, ("total_claim_count", "total_30_day_fill_count", "total_day_supply"))
+    slack = F.lit("0.05").cast("decimal(4,2)")
+    # Both sides times 30 keep the comparison exact.
+    low = (fills + slack < claims_) | ((fills + slack) * 30 < supply)
+    high = (fills - claims_ - slack) * 30 > supply
+    problem = F.when(claims_ > 0, F.when(low, "too_low").when(high, "too_high"))
+    return claims.select(
+        "npi", "drug_name", "service_month", "source_file", "total_claim_count", "total_30_day_fill_count",
+        "total_day_supply", problem.alias("problem"),
+    ).where(F.col("problem").isNotNull())
+
+
+FILL_RATE_PROBLEMS_SQL = r"""
+WITH n AS (
+  SELECT *, TRY_CAST(CASE WHEN regexp_full_match(trim(total_claim_count), '[0-9]+(\.[0-9]+)?')
+                          THEN trim(total_claim_count) END AS DECIMAL(28,6)) AS c,
+         TRY_CAST(CASE WHEN regexp_full_match(trim(total_30_day_fill_count), '[0-9]+(\.[0-9]+)?')
+                       THEN trim(total_30_day_fill_count) END AS DECIMAL(28,6)) AS f,
+         TRY_CAST(CASE WHEN regexp_full_match(trim(total_day_supply), '[0-9]+(\.[0-9]+)?')
+                       THEN trim(total_day_supply) END AS DECIMAL(28,6)) AS s
+  FROM presc_claims),
+j AS (SELECT *, CASE WHEN f + 0.05 < c OR (f + 0.05) * 30 < s THEN 'too_low'
+                     WHEN (f - c - 0.05) * 30 > s THEN 'too_high' END AS problem FROM n WHERE c > 0)
+SELECT npi, drug_name, service_month, source_file, total_claim_count, total_30_day_fill_count, total_day_supply, problem
+FROM j WHERE problem IS NOT NULL
+"""
+
+
 def npi_check_digit(claims: DataFrame) -> DataFrame:
     """Per distinct non-NULL npi text: whether it is ten digits with a valid
     check digit, and how many rows carry it. The check runs once per id, after

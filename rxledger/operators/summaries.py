@@ -80,6 +80,21 @@ def top_prescribers_by_total(clean: DataFrame, n: int = 5, years: tuple[int, int
     return top_n_per_group(totals, ["presc_state"], [F.col("trx_total").desc_nulls_last()], n, rank_col="rank")
 
 
+def beneficiary_summary(clean_with_benes: DataFrame) -> DataFrame:
+    """Claims per beneficiary by state and specialty. Suppressed beneficiary
+    counts are unknown, not 0, so their rows' claims are left out as well; a
+    beneficiary counts once per row, since rows don't identify people."""
+    text = F.regexp_replace("bene_count", "^ +| +$", "")
+    benes = F.when(text.rlike(r"^[0-9]+\z"), text).try_cast("bigint")
+    used = (benes > 0) & F.col("trx_cnt").isNotNull()
+    return clean_with_benes.groupBy("presc_state", "presc_spclt").agg(
+        F.count(F.when(used, 1)).alias("rows_used"),
+        (F.count("*") - F.count(F.when(used, 1))).alias("rows_left_out"),
+        F.sum(F.when(used, benes)).alias("bene_total"),
+        F.sum(F.when(used, F.col("trx_cnt").cast("bigint"))).alias("trx_total"),
+    ).withColumn("claims_per_bene", F.col("trx_total") / F.col("bene_total"))
+
+
 def specialty_summary(clean: DataFrame) -> DataFrame:
     """Per specialty: prescribers, rows, claim total and mean claims per row."""
     return clean.groupBy("presc_spclt").agg(
@@ -560,3 +575,13 @@ SELECT presc_id, count(DISTINCT service_month) AS active_months, min(service_mon
           - count(DISTINCT service_month) AS INTEGER) AS gap_months
 FROM clean_claims GROUP BY presc_id
 """, keep="service_month")
+
+BENEFICIARY_SUMMARY_SQL = _sql(r"""
+SELECT presc_state, presc_spclt, count(b) AS rows_used, count(*) - count(b) AS rows_left_out,
+       CAST(sum(b) AS BIGINT) AS bene_total, CAST(sum(trx_cnt) FILTER (WHERE b IS NOT NULL) AS BIGINT) AS trx_total,
+       CAST(sum(trx_cnt) FILTER (WHERE b IS NOT NULL) AS DOUBLE) / sum(b) AS claims_per_bene
+FROM (SELECT *, CASE WHEN trx_cnt IS NOT NULL AND regexp_full_match(trim(bene_count), '[0-9]+')
+                          AND TRY_CAST(trim(bene_count) AS BIGINT) > 0 THEN TRY_CAST(trim(bene_count) AS BIGINT) END AS b
+      FROM clean_claims)
+GROUP BY ALL
+""", keep="bene_count")

@@ -41,6 +41,11 @@ def quarantine_bad_claims(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def fill_rate_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claim rows whose fill count cannot fit their claims and days of supply."""
+    return quality.fill_rate_problems(inputs.claims(spark, base_dir))
+
+
 def npi_check_digit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Format and check-digit validity of every prescriber id in the claims."""
     return quality.npi_check_digit(inputs.claims(spark, base_dir))

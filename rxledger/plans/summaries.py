@@ -35,6 +35,11 @@ def top_drugs_per_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return summaries.top_drugs_per_state(inputs.cleaned_claims(spark, base_dir))
 
 
+def beneficiary_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claims per beneficiary by state and specialty."""
+    return summaries.beneficiary_summary(inputs.cleaned_claims(spark, base_dir, keep=("bene_count",)))
+
+
 def specialty_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per specialty prescribers, rows, claims and mean claims per row."""
     return summaries.specialty_summary(inputs.cleaned_claims(spark, base_dir))
