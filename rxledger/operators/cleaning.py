@@ -99,10 +99,12 @@ def fill_from_group_mean(
     value: str,
     fallback: Column,
     out: str,
+    flag: str | None = None,
 ) -> DataFrame:
     """Set ``out`` for every row: rows whose ``raw`` is NULL get the mean of
     ``value`` over their ``by`` group, rounded half away from zero to an int;
-    other rows get ``fallback``.
+    other rows get ``fallback``. ``flag`` names a column that tells the former
+    (true) from the latter; a filter on it skips the others' scan.
 
     The mean is a partial aggregation (skew-safe), and only the rows with a
     NULL ``raw`` are joined to it, so the rows that already have a value never
@@ -117,10 +119,14 @@ def fill_from_group_mean(
         .withColumn(out, round_half_up_int("_group_mean"))
         .drop("_group_mean")
     )
+    if flag:
+        present, missing = present.withColumn(flag, F.lit(False)), missing.withColumn(flag, F.lit(True))
     return present.unionByName(missing)
 
 
-def clean_claims(claims: DataFrame, country: str = "USA", keep: Sequence[str] = ()) -> DataFrame:
+def clean_claims(
+    claims: DataFrame, country: str = "USA", keep: Sequence[str] = (), flag: str | None = None
+) -> DataFrame:
     """Clean staged claim rows.
 
     Drops rows without ``npi`` or ``drug_name`` (before any mean is taken),
@@ -128,7 +134,8 @@ def clean_claims(claims: DataFrame, country: str = "USA", keep: Sequence[str] =
     joins first and last name, and fills missing claim counts with the
     prescriber's mean. Only a NULL count is filled: malformed text such as
     ``'abc'`` is ignored by the mean and stays NULL. ``keep`` names raw columns
-    to carry along after the cleaned ones.
+    to carry along after the cleaned ones, and ``flag`` a column that is true
+    where the count was missing.
     """
     staged = drop_missing(claims, ["npi", "drug_name"]).select(
         F.col("npi").alias("presc_id"),
@@ -152,8 +159,11 @@ def clean_claims(claims: DataFrame, country: str = "USA", keep: Sequence[str] =
         value="_count_value",
         fallback=truncate_int("_count_value"),
         out="trx_cnt",
+        flag=flag,
+    )
+    return filled.select(
+        *CLEAN_CLAIM_COLUMNS, *[F.col(f"_keep_{c}").alias(c) for c in keep], *([flag] if flag else [])
     )
-    return filled.select(*CLEAN_CLAIM_COLUMNS, *[F.col(f"_keep_{c}").alias(c) for c in keep])
 
 
 # DuckDB statements over the staged tables (views named dim_city and

@@ -8,7 +8,7 @@ combines map-side as well.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.functions import lenient_double, money, round_half_up_int, whole_number
@@ -106,26 +106,29 @@ def claim_count_regression(clean_with_raw: DataFrame) -> DataFrame:
     )
 
 
-def fill_hierarchical(clean_with_raw: DataFrame, columns: list[str]) -> DataFrame:
+def fill_hierarchical(clean: DataFrame, columns: list[str], missing: str) -> DataFrame:
     """Fill claim counts the prescriber mean left NULL (raw count NULL, no
     prescriber mean) with the mean over the same specialty and drug (NULL
     specialty a value), else over the drug, rounded half away from zero.
 
-    Means use the counts as cleaning left them. Only the rows that need a
-    fallback are joined to the (map-side aggregated) means.
+    Means use the counts as cleaning left them. A drug's mean comes from the
+    sums of its specialties, and only rows without a raw count (``missing`` is
+    true) are joined to the means.
     """
-    needs = F.col("trx_cnt").isNull() & F.col("total_claim_count").isNull()
-    pair_means = clean_with_raw.groupBy(
-        F.col("presc_spclt").alias("_ps"), F.col("drug_name").alias("_pd")
-    ).agg(F.avg("trx_cnt").alias("_pair_mean"))
-    drug_means = clean_with_raw.groupBy(F.col("drug_name").alias("_dd")).agg(F.avg("trx_cnt").alias("_drug_mean"))
-    todo = clean_with_raw.where(needs)
-    filled = (
-        todo.join(pair_means, todo["presc_spclt"].eqNullSafe(pair_means["_ps"]) & (todo["drug_name"] == pair_means["_pd"]), "left")
-        .join(drug_means, F.col("drug_name") == F.col("_dd"), "left")
-        .withColumn("trx_cnt", round_half_up_int(F.coalesce("_pair_mean", "_drug_mean")))
+    pairs = clean.groupBy(F.col("presc_spclt").alias("_spclt"), F.col("drug_name").alias("_drug")).agg(
+        F.sum("trx_cnt").alias("_sum"), F.count("trx_cnt").alias("_n")
     )
-    return clean_with_raw.where(~needs).select(*columns).unionByName(filled.select(*columns))
+    # One row per specialty of a drug, so this window stays small.
+    drug = Window.partitionBy("_drug")
+    mean = lambda total, n: F.when(n > 0, total / n)
+    means = pairs.select("_spclt", "_drug", F.coalesce(
+        mean(F.col("_sum"), F.col("_n")), mean(F.sum("_sum").over(drug), F.sum("_n").over(drug))
+    ).alias("_mean"))
+    todo = clean.where(F.col(missing))
+    filled = todo.join(
+        means, todo["presc_spclt"].eqNullSafe(means["_spclt"]) & (todo["drug_name"] == means["_drug"]), "left"
+    ).withColumn("trx_cnt", F.coalesce("trx_cnt", round_half_up_int("_mean")))
+    return clean.where(~F.col(missing)).select(*columns).unionByName(filled.select(*columns))
 
 
 # DuckDB statements over the staged claims for the exact results here.

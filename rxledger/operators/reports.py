@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions import token_count
+from rxledger.functions import lenient_double, round_half_up_int, token_count, truncate_int
 
 CITY_REPORT_COLUMNS = [
     "city",
@@ -65,10 +65,53 @@ def city_totals(clean_claims: DataFrame) -> DataFrame:
     )
 
 
-def city_report(clean_city: DataFrame, clean_claims: DataFrame) -> DataFrame:
-    """One row per cleaned city row whose (state_id, city) matches claim totals
-    exactly; rows that share a key each carry the full totals."""
-    totals = city_totals(clean_claims)
+def city_prescriber_parts(claims: DataFrame, *also: Column) -> DataFrame:
+    """Staged claims per (presc_state, presc_city, presc_id): the sum and number
+    of known counts and the number of missing ones, with the aggregates ``also``."""
+    known = truncate_int(lenient_double("total_claim_count"))
+    return claims.where(F.col("npi").isNotNull() & F.col("drug_name").isNotNull()).groupBy(
+        F.col("nppes_provider_state").alias("presc_state"),
+        F.col("nppes_provider_city").alias("presc_city"),
+        F.col("npi").alias("presc_id"),
+    ).agg(
+        F.sum(known).cast("bigint").alias("known_sum"),
+        F.count(known).alias("known_rows"),
+        F.count_if(F.col("total_claim_count").isNull()).alias("missing_rows"),
+        *also,
+    )
+
+
+def totals_from_parts(parts: DataFrame) -> DataFrame:
+    """City totals from :func:`city_prescriber_parts` with ``fill``, the count
+    that each missing one of the prescriber gets (NULL: it stays missing)."""
+    filled = F.when(F.col("missing_rows") > 0, F.col("missing_rows") * F.col("fill"))
+    known = F.when(F.col("known_rows") > 0, F.col("known_sum"))
+    zero = F.lit(0)
+    trx = F.when(known.isNotNull() | filled.isNotNull(), F.coalesce(known, zero) + F.coalesce(filled, zero))
+    return parts.groupBy("presc_state", "presc_city").agg(
+        F.sum(trx).cast("bigint").alias("trx_counts"), F.count("presc_id").alias("presc_counts")
+    )
+
+
+def staged_city_totals(claims: DataFrame) -> DataFrame:
+    """:func:`city_totals` of cleaned claims, from one scan of the staged ones.
+
+    Claims are summed per city and prescriber first. The window that finds each
+    prescriber's mean then holds one row per city of a prescriber, however many
+    claims the prescriber has.
+    """
+    value = lenient_double("total_claim_count")
+    parts = city_prescriber_parts(claims, F.sum(value).alias("value_sum"), F.count(value).alias("value_count"))
+    own = Window.partitionBy("presc_id")
+    rows = F.sum("value_count").over(own)
+    mean = F.when(rows > 0, F.sum("value_sum").over(own) / rows)
+    return totals_from_parts(parts.withColumn("fill", round_half_up_int(mean)))
+
+
+def city_report(clean_city: DataFrame, claims: DataFrame) -> DataFrame:
+    """One row per cleaned city row whose (state_id, city) matches the totals of
+    the staged ``claims`` exactly; rows that share a key each carry the full totals."""
+    totals = staged_city_totals(claims)
     joined = clean_city.join(
         totals,
         (clean_city["state_id"] == totals["presc_state"]) & (clean_city["city"] == totals["presc_city"]),

@@ -30,7 +30,7 @@ def preview_claims(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def city_report_dated(spark: SparkSession, base_dir: str) -> DataFrame:
     """The city report stamped with the run date."""
-    report = reports.city_report(inputs.cleaned_cities(spark, base_dir), inputs.cleaned_claims(spark, base_dir))
+    report = reports.city_report(inputs.cleaned_cities(spark, base_dir), inputs.claims(spark, base_dir))
     return quality.stamp_run_date(report, REPORT_DATE)
 
 
@@ -81,10 +81,15 @@ def prescriber_profile_conflicts(spark: SparkSession, base_dir: str) -> DataFram
     return quality.prescriber_profile_conflicts(inputs.claims(spark, base_dir))
 
 
+def refresh_prescriber_master(claims: DataFrame, path: str) -> None:
+    """Replace the prescriber table at ``path`` by the master rows of ``claims``."""
+    write_table(quality.prescriber_master(claims), path, "parquet")
+
+
 def prescriber_master(spark: SparkSession, base_dir: str) -> DataFrame:
     """One master row per prescriber, written as a prescriber table and read back."""
     path = fresh_dir(spark, "prescriber_master")
-    write_table(quality.prescriber_master(inputs.claims(spark, base_dir)), path, "parquet")
+    refresh_prescriber_master(inputs.claims(spark, base_dir), path)
     return spark.read.parquet(path)
 
 

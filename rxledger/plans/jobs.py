@@ -12,7 +12,6 @@ from __future__ import annotations
 import logging
 import sys
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,29 +62,23 @@ def run_pipeline(spark: SparkSession, city_path: str, claims_path: str, out_dir:
     top prescribers as at most two Snappy ORC files under ``out_dir``, replacing
     earlier output. Returns (relation, rows) for every relation.
 
-    Cleaned claims feed both reports, so they are persisted for the run and
-    released at the end.
+    Nothing is persisted: each report scans only the columns that it needs.
     """
     city_raw = read_table(spark, city_path)
     is_csv = detect_format(spark, claims_path) == "csv"
     claims_raw = read_claim_csv(spark, claims_path) if is_csv else read_table(spark, claims_path, "parquet")
     cities = clean_city(city_raw)
-    claims = clean_claims(claims_raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = city_report(cities, claims)
-        ranking = top_prescribers(claims)
-        write_json_report(report, f"{out_dir}/city_report")
-        write_orc_report(ranking, f"{out_dir}/top_prescribers")
-        counts = [
-            ("city_input", city_raw.count()),
-            ("claims_input", claims_raw.count()),
-            ("clean_city", cities.count()),
-            ("clean_claims", claims.count()),
-            ("city_report", read_city_report(spark, f"{out_dir}/city_report").count()),
-            ("top_prescribers", read_top_prescribers(spark, f"{out_dir}/top_prescribers").count()),
-        ]
-    finally:
-        claims.unpersist()
+    claims = clean_claims(claims_raw)
+    write_json_report(city_report(cities, claims_raw), f"{out_dir}/city_report")
+    write_orc_report(top_prescribers(claims), f"{out_dir}/top_prescribers")
+    counts = [
+        ("city_input", city_raw.count()),
+        ("claims_input", claims_raw.count()),
+        ("clean_city", cities.count()),
+        ("clean_claims", claims.count()),
+        ("city_report", read_city_report(spark, f"{out_dir}/city_report").count()),
+        ("top_prescribers", read_top_prescribers(spark, f"{out_dir}/top_prescribers").count()),
+    ]
     for relation, rows in counts:
         log.info("%s: %d rows", relation, rows)
     return counts
@@ -120,7 +113,7 @@ def run_prescriber_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 def city_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The city report written as one bzip2 JSON file, read back."""
     path = fresh_dir(spark, "city_report")
-    write_json_report(city_report(inputs.cleaned_cities(spark, base_dir), inputs.cleaned_claims(spark, base_dir)), path)
+    write_json_report(city_report(inputs.cleaned_cities(spark, base_dir), inputs.claims(spark, base_dir)), path)
     return read_city_report(spark, path)
 
 
@@ -135,7 +128,7 @@ def publish_report_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """The snapshot store after publishing the city report as run A, run B and
     run A again: one copy per run id."""
     store = fresh_dir(spark, "city_report_snapshots")
-    report = city_report(inputs.cleaned_cities(spark, base_dir), inputs.cleaned_claims(spark, base_dir))
+    report = city_report(inputs.cleaned_cities(spark, base_dir), inputs.claims(spark, base_dir))
     for run_id in ("A", "B", "A"):
         publish_snapshot(report, store, run_id)
     return spark.read.schema(CITY_REPORT_SCHEMA + ", run_id string").parquet(store).select(
@@ -152,8 +145,9 @@ def copy_claims_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def store_partitioned_by_state(df: DataFrame, path: str) -> None:
     """Write cleaned claims partitioned by ``presc_state``, replacing only the
-    state partitions present in ``df``."""
-    write_table(df, path, "parquet", partition_by=["presc_state"], replace_partitions_only=True)
+    state partitions present in ``df``. Each state's rows are brought together
+    first, so a state gets few files; adaptive execution splits a large state."""
+    write_table(df.hint("rebalance", F.col("presc_state")), path, "parquet", partition_by=["presc_state"], replace_partitions_only=True)
 
 
 def store_clean_claims(spark: SparkSession, base_dir: str) -> DataFrame:

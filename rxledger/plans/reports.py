@@ -24,7 +24,7 @@ def clean_claims(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def city_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Zip count, distinct prescribers and total claims per dimension city."""
-    return reports.city_report(inputs.cleaned_cities(spark, base_dir), inputs.cleaned_claims(spark, base_dir))
+    return reports.city_report(inputs.cleaned_cities(spark, base_dir), inputs.claims(spark, base_dir))
 
 
 def top_prescribers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -47,13 +47,13 @@ def specialty_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def city_report_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """City report rolled up to county, state and grand totals."""
-    report = reports.city_report(inputs.cleaned_cities(spark, base_dir), inputs.cleaned_claims(spark, base_dir))
+    report = reports.city_report(inputs.cleaned_cities(spark, base_dir), inputs.claims(spark, base_dir))
     return summaries.city_report_rollup(report)
 
 
 def state_city_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten cities of each state with the most claims."""
-    report = reports.city_report(inputs.cleaned_cities(spark, base_dir), inputs.cleaned_claims(spark, base_dir))
+    report = reports.city_report(inputs.cleaned_cities(spark, base_dir), inputs.claims(spark, base_dir))
     return summaries.state_city_ranks(report)
 
 

@@ -4,7 +4,6 @@ and dataset copies. Every writer replaces its own target so jobs can be rerun.
 
 from __future__ import annotations
 
-import posixpath
 import uuid
 from collections.abc import Sequence
 
@@ -88,20 +87,17 @@ def publish_snapshot(df: DataFrame, store: str, run_id: str, fmt: str = "parquet
     )
 
 
-def _normalized(path: str) -> str:
-    """Scheme and normalized path; local paths with or without ``file:`` agree."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    scheme, sep, rest = path.partition("://")
-    if not sep:
-        scheme, rest = "", path
-    return scheme + "|" + posixpath.normpath("/" + rest.lstrip("/"))
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The full form of ``path``, with the scheme, host and folder it stands for."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(folder).toString().rstrip("/") + "/"
 
 
-def overlaps(a: str, b: str) -> bool:
-    """True when one path is the other or lies inside it."""
-    na, nb = _normalized(a), _normalized(b)
-    return na == nb or na.startswith(nb.rstrip("/") + "/") or nb.startswith(na.rstrip("/") + "/")
+def overlaps(spark: SparkSession, a: str, b: str) -> bool:
+    """True when one path is the other or lies inside it, however each is written."""
+    full_a, full_b = _qualified(spark, a), _qualified(spark, b)
+    return full_a.startswith(full_b) or full_b.startswith(full_a)
 
 
 def copy_dataset(
@@ -115,6 +111,6 @@ def copy_dataset(
     an earlier copy. Rows and values are preserved, not bytes. A target inside
     or containing the source is rejected, since overwriting it would delete
     the input while it is read."""
-    if overlaps(source, target):
+    if overlaps(spark, source, target):
         raise ValueError(f"target {target} overlaps source {source}")
     write_table(read_table(spark, source, fmt), target, target_fmt)

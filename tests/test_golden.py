@@ -21,7 +21,7 @@ def rows(df):
 
 
 def test_city_report(spark, ansi):
-    report = city_report(clean_city(fixtures.cities(spark)), clean_claims(fixtures.claims(spark)))
+    report = city_report(clean_city(fixtures.cities(spark)), fixtures.claims(spark))
     assert rows(report) == Counter(fixtures.EXPECTED_CITY_REPORT)
     assert [f.dataType.simpleString() for f in report.schema] == [
         "string", "string", "string", "int", "int", "bigint", "bigint"

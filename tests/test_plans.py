@@ -26,6 +26,16 @@ def test_scan_is_pruned_and_filtered(spark):
     assert "landed_at" not in text.split("ReadSchema")[1].split("\n")[0]
 
 
+def test_each_claim_is_read_once_or_by_need(spark):
+    from rxledger.plans import estimates
+
+    base = duckcheck.data_dir("sf0.001")
+    scans = lambda df: plan(df).count("FileScan parquet")
+    # The report reads the city table and the claims.
+    assert scans(report_plans.city_report(spark, base)) == 2
+    assert scans(estimates.impute_claims_hierarchical(spark, base)) <= 6
+
+
 def test_rank_limit_is_pushed_below_the_shuffle(spark):
     base = duckcheck.data_dir("sf0.001")
     assert "WindowGroupLimit" in plan(report_plans.top_prescribers(spark, base))

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 import fixtures
 from rxledger.operators.cleaning import clean_city, clean_claims
 from rxledger.operators.reports import city_report, top_prescribers
-from rxledger.plans.jobs import read_city_report, read_top_prescribers, run_pipeline
+from rxledger.plans.checks import refresh_prescriber_master
+from rxledger.plans.jobs import (
+    main,
+    read_city_report,
+    read_top_prescribers,
+    run_pipeline,
+    store_partitioned_by_state,
+)
 from rxledger.sources.formats import detect_format, file_kind, read_table
 from rxledger.sources.writers import copy_dataset, overlaps, publish_snapshot, write_json_report, write_orc_report
 
@@ -26,7 +33,7 @@ def test_file_kind(spark):
 
 
 def test_reports_round_trip_and_rerun(spark, scratch):
-    report = city_report(clean_city(fixtures.cities(spark)), clean_claims(fixtures.claims(spark)))
+    report = city_report(clean_city(fixtures.cities(spark)), fixtures.claims(spark))
     path = f"{scratch}/city"
     write_json_report(report, path)
     write_json_report(report, path)
@@ -70,7 +77,10 @@ def test_detect_and_copy(spark, scratch):
     with pytest.raises(ValueError, match="unsupported"):
         read_table(spark, f"{scratch}/csv", fmt="xml")
     assert read_table(spark, f"{scratch}/csv").dtypes == [(c, "string") for c in fixtures.CLAIM_COLUMNS]
-    assert overlaps(f"{scratch}/csv", f"{scratch}/csv/inner") and not overlaps(f"{scratch}/a", f"{scratch}/ab")
+    assert overlaps(spark, f"{scratch}/csv", f"{scratch}/csv/inner")
+    assert not overlaps(spark, f"{scratch}/a", f"{scratch}/ab")
+    assert overlaps(spark, f"file://{scratch}/csv", f"{scratch}/x/../csv/copy")
+    assert overlaps(spark, "claims/copy", os.path.abspath("claims"))
     with pytest.raises(ValueError):
         copy_dataset(spark, f"{scratch}/csv", f"{scratch}/csv/copy")
     copy_dataset(spark, f"{scratch}/csv", f"{scratch}/copy")
@@ -90,6 +100,30 @@ def test_pipeline_reads_csv_and_reruns(spark, scratch):
     }
 
 
+def test_exit_status(spark, scratch):
+    assert main([f"{scratch}/none", f"{scratch}/none", f"{scratch}/out"]) == 1
+    assert main([]) == 2
+    fixtures.cities(spark).write.parquet(f"{scratch}/city")
+    fixtures.claims(spark).write.parquet(f"{scratch}/claims")
+    assert main([f"{scratch}/city", f"{scratch}/claims", f"{scratch}/out"]) == 0
+
+
+def test_prescriber_table_is_replaced(spark, scratch):
+    claims = fixtures.claims(spark).withColumn("landed_at", F.current_timestamp())
+    refresh_prescriber_master(claims, f"{scratch}/master")
+    everyone = spark.read.parquet(f"{scratch}/master").count()
+    one = claims.where("npi is not null").select("npi").first()[0]
+    refresh_prescriber_master(claims.where(F.col("npi") == one), f"{scratch}/master")
+    assert everyone > 1 and [r.npi for r in spark.read.parquet(f"{scratch}/master").collect()] == [one]
+
+
+def test_states_get_few_files(spark, scratch):
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id", "concat('S', id % 5) AS presc_state")
+    store_partitioned_by_state(rows, scratch)
+    assert len(glob.glob(f"{scratch}/presc_state=*/*.parquet")) == 5
+    assert spark.read.parquet(scratch).count() == 4000
+
+
 def test_classify_folders_on_a_listing(spark):
     from rxledger.sources.formats import classify_folders
 
