@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,21 +85,27 @@ def run_pipeline(spark: SparkSession, city_path: str, claims_path: str, out_dir:
     return counts
 
 
-def main(argv: list[str] | None = None) -> int:
-    """Command line: ``city_path claims_path out_dir``. Exit status 1 on any error."""
+def run_command(job: Callable[..., object], usage: str, argv: list[str] | None) -> int:
+    """Run ``job(spark, *paths)`` with the command line's paths, as many as
+    ``usage`` names after the program. Exit status 1 on any error."""
     args = sys.argv[1:] if argv is None else argv
-    if len(args) != 3:
-        print("usage: python -m rxledger.plans.jobs CITY_PATH CLAIMS_PATH OUT_DIR", file=sys.stderr)
+    program, *paths = usage.split()
+    if len(args) != len(paths):
+        print(f"usage: python -m {usage}", file=sys.stderr)
         return 2
     try:
-        spark = SparkSession.builder.appName("rxledger-reports").getOrCreate()
-        run_pipeline(spark, *args)
+        job(SparkSession.builder.appName("rxledger-reports").getOrCreate(), *args)
     except Exception:
-        log.exception("report job failed")
+        log.exception("%s failed", program)
         return 1
     return 0
 
 
+def main(argv: list[str] | None = None) -> int:
+    """Command line of :func:`run_pipeline`."""
+    return run_command(run_pipeline, "rxledger.plans.jobs CITY_PATH CLAIMS_PATH OUT_DIR", argv)
+
+
 def run_prescriber_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole reporting job over the stored inputs, as (relation, rows)."""
     counts = run_pipeline(

@@ -97,14 +97,19 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_claim_lines(lines: DataFrame, columns: Sequence[str] = RAW_CLAIM_TEXT_COLUMNS) -> DataFrame:
+def parse_claim_lines(
+    lines: DataFrame, columns: Sequence[str] = RAW_CLAIM_TEXT_COLUMNS, well_formed_only: bool = False
+) -> DataFrame:
     """Rows of the landed files, aligned by each file's header into ``columns``
     (all text): one row per non-empty line after line 1, keyed by
     (source_file, line_no). Missing trailing fields are NULL, extra fields are
-    dropped, and a column the header lacks is NULL."""
+    dropped, and a column the header lacks is NULL. ``well_formed_only`` leaves
+    out the lines that :func:`malformed_lines` lists."""
     body = lines.where(F.col("line_no") > 1).select("source_file", "line_no", line_text("line").alias("_text"))
     body = body.where(F.col("_text") != "").select("source_file", "line_no", raw_fields(F.col("_text")).alias("_values"))
     joined = body.join(_headers(lines), "source_file")
+    if well_formed_only:
+        joined = joined.where(F.size("_values") == F.size("_header"))
     # Only the fields a column needs are unquoted, as plain expressions.
     picked = [
         unquote(F.get(F.col("_values"), F.array_position(F.col("_header"), name).cast("int") - 1)).alias(name)
