@@ -109,21 +109,22 @@ def robust_distances(rows: DataFrame, keys: list[str], steps: int = CONCENTRATIO
     the three quarters nearest by that estimate. No step raises the determinant.
     Every covariance gets the squared floors added to its diagonal, so a
     statistic that is constant in the core doesn't make any other value an
-    outlier. All state is one row per group; rows are aggregated before they
-    are shuffled.
+    outlier. All state is one row per group and is stored before it is joined, so
+    Spark knows its size: while it is small, the rows are never shuffled, only
+    their aggregates.
     """
     columns = [*keys, "doc_id", *STATISTICS]
     rows = rows.select(*columns, *[c for c in rows.columns if c not in columns])
-    spread = rows.groupBy(*keys).agg(
+    spread = stored(rows.groupBy(*keys).agg(
         *[F.percentile_approx(name, 0.5).alias(f"m_{i}") for i, name in enumerate(STATISTICS)]
     ).withColumns({
         f"l_{i}_{j}": F.lit(FLOORS[STATISTICS[i]] if i == j else 0.0)
         for i in range(len(STATISTICS)) for j in range(i + 1)
-    })
+    }), "spread")
     for step in range(steps):
         near = _distance(rows, spread, keys)
         bound = near.groupBy(*keys).agg(F.percentile_approx("distance", CORE_SHARE, 2000).alias("bound"))
-        core = near.join(bound, keys).where("distance <= bound")
+        core = near.join(stored(bound, "bounds"), keys).where("distance <= bound")
         moments = [F.avg(name).alias(f"m_{i}") for i, name in enumerate(STATISTICS)]
         for i, a in enumerate(STATISTICS):
             for j, b in enumerate(STATISTICS[: i + 1]):
@@ -133,7 +134,7 @@ def robust_distances(rows: DataFrame, keys: list[str], steps: int = CONCENTRATIO
     far = _distance(rows, spread, keys)
     middle = far.groupBy(*keys).agg(F.percentile_approx("distance", 0.5, 2000).alias("middle"))
     scale = F.greatest(F.col("middle") / CHI_SQUARE_MEDIAN, F.lit(1.0))
-    return far.join(middle, keys).withColumn("distance", F.col("distance") / scale).drop("middle")
+    return far.join(stored(middle, "middles"), keys).withColumn("distance", F.col("distance") / scale).drop("middle")
 
 
 def judge_documents(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
