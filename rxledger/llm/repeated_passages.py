@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.llm import text
+from rxledger.llm.tables import stored
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 10
@@ -139,10 +140,13 @@ def _repeated(hashes: np.ndarray, sketch: list[np.ndarray], bits: int) -> np.nda
 
 
 def _later_windows(docs: DataFrame, bits: int) -> DataFrame:
-    """Windows whose words also start earlier: doc_id and place, grouped exactly by a 128-bit hash."""
+    """Windows whose words also start earlier, grouped exactly by a 128-bit hash.
+
+    A row (doc_id, at, n) stands for ``n`` windows that start one after the other from ``at``.
+    """
     sketch = docs.sparkSession.sparkContext.broadcast(_sketch(docs, bits))
 
-    def candidates(batches, settled: bool):
+    def candidates(batches):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             found = []
@@ -169,19 +173,30 @@ def _later_windows(docs: DataFrame, bits: int) -> DataFrame:
             new = np.ones(len(a), bool)
             new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
             head = np.maximum.accumulate(np.where(new, np.arange(len(a)), 0))
-            rows = np.flatnonzero(((doc != doc[head]) | (at != at[head])) == settled)
-            columns = {"doc_id": pa.array(doc[rows], pa.int64()), "at": pa.array(at[rows], pa.int32())}
-            if not settled:
-                columns["hash_a"] = pa.array(a[rows].view(np.int64), pa.int64())
-                columns["hash_b"] = pa.array(b[rows].view(np.int64), pa.int64())
-            yield pa.RecordBatch.from_pydict(columns)
-
-    # Hashing twice is cheaper than storing every candidate for both uses.
-    within = docs.mapInArrow(lambda batches: candidates(batches, True), "doc_id long, at int")
-    heads = docs.mapInArrow(lambda batches: candidates(batches, False), "doc_id long, at int, hash_a long, hash_b long")
+            late = (doc != doc[head]) | (at != at[head])
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": pa.array(doc[~late], pa.int64()), "at": pa.array(at[~late], pa.int32()),
+                "n": pa.nulls(len(late) - late.sum(), pa.int32()),
+                "hash_a": pa.array(a[~late].view(np.int64), pa.int64()),
+                "hash_b": pa.array(b[~late].view(np.int64), pa.int64()),
+            })
+            order = np.lexsort((at[late], doc[late]))
+            doc, at = doc[late][order], at[late][order]
+            new = np.ones(len(doc), bool)
+            new[1:] = (doc[1:] != doc[:-1]) | (at[1:] != at[:-1] + 1)
+            rows = np.flatnonzero(new)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": pa.array(doc[rows], pa.int64()), "at": pa.array(at[rows], pa.int32()),
+                "n": pa.array(np.diff(np.append(rows, len(doc))), pa.int32()),
+                "hash_a": pa.nulls(len(rows), pa.int64()), "hash_b": pa.nulls(len(rows), pa.int64()),
+            })
+
+    # Batches can differ each time the input is read, so both kinds of rows must come from one reading.
+    found = stored(docs.mapInArrow(candidates, "doc_id long, at int, n int, hash_a long, hash_b long"), "repeated-windows")
     order = Window.partitionBy("hash_a", "hash_b").orderBy("doc_id", "at")
-    across = heads.withColumn("place", F.rank().over(order)).where("place > 1")
-    return within.unionByName(across.select("doc_id", "at"))
+    across = found.where("n is null").withColumn("place", F.rank().over(order)).where("place > 1")
+    return found.where("n is not null").select("doc_id", "at", "n").unionByName(
+        across.select("doc_id", "at", F.lit(1).alias("n")))
 
 
 def remove_repeated_passages(docs: DataFrame, with_text: bool = False) -> DataFrame:
@@ -199,7 +214,8 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = False) -> DataFr
     known = docs.where("doc_id is not null")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(MAX_SKETCH_BITS, max(20, (size // 9).bit_length()))
-    removed = _later_windows(known, bits).groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("at").alias("windows"))
+    removed = _later_windows(known, bits).groupBy(F.col("doc_id").alias("id")).agg(
+        F.collect_list(F.struct("at", "n")).alias("windows"))
 
     def keep(batches):
         for batch in batches:
@@ -210,9 +226,9 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = False) -> DataFr
                 kept = words
                 if windows.is_valid:
                     change = np.zeros(len(words) + 1, np.int64)
-                    at = windows.values.to_numpy()
+                    at, n = (windows.values.field(name).to_numpy() for name in ("at", "n"))
                     np.add.at(change, at, 1)
-                    np.add.at(change, at + WINDOW_WORDS, -1)
+                    np.add.at(change, at + n - 1 + WINDOW_WORDS, -1)
                     stay = np.cumsum(change)[:-1] == 0
                     kept = [word for word, good in zip(words, stay.tolist()) if good]
                     covered = len(words) - len(kept)
