@@ -53,7 +53,7 @@ def merge_ranks(parts: list[int], pairs: dict[int, int]) -> list[int]:
 
 
 class WordEncoder(dict):
-    """Maps a run of non-space characters to (token count, ids, tokens), both joined by spaces.
+    """Maps a run of non-space characters to (token count, ids joined by spaces).
 
     Splitting into words and normalising follow the vocabulary file. Results
     are kept for up to ``CACHED_WORDS`` runs, then the memory is cleared.
@@ -96,32 +96,32 @@ class WordEncoder(dict):
             pieces = [piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(chunk)]
         return [i for piece in pieces for i in self._piece(piece)]
 
-    def __missing__(self, chunk: str) -> tuple[int, str, str]:
+    def __missing__(self, chunk: str) -> tuple[int, str]:
         ids = []
         for part in self.special_pattern.split(chunk) if self.special_pattern and "<" in chunk else [chunk]:
             if part in self.special:
                 ids.append(self.special[part])
             elif part:
                 ids.extend(self._ids(part))
-        value = (len(ids), " ".join(map(str, ids)), " ".join([self.names[i] for i in ids]))
+        value = (len(ids), " ".join(map(str, ids)))
         if len(self) >= CACHED_WORDS:
             self.clear()
         if len(chunk) <= LONG_WORD:
             self[chunk] = value
         return value
 
-    def encode(self, value: str) -> tuple[int, str, str]:
-        """Token count, ids and tokens of a whole text, both joined by spaces."""
+    def encode(self, value: str) -> tuple[int, str]:
+        """Token count and ids, joined by spaces, of a whole text."""
         if any(c in value for c in _NOT_SPACES):
             chunks = _CHUNK.findall(value)
         else:
             chunks = value.split()
         found = [self[chunk] for chunk in chunks]
-        return (
-            sum([x[0] for x in found]),
-            " ".join([x[1] for x in found if x[0]]),
-            " ".join([x[2] for x in found if x[0]]),
-        )
+        return sum([x[0] for x in found]), " ".join([x[1] for x in found if x[0]])
+
+    def decode(self, ids: list[int]) -> str:
+        """The text of token ids: their tokens joined by spaces."""
+        return " ".join([self.names[i] for i in ids])
 
 
 @functools.lru_cache(maxsize=1)
@@ -130,6 +130,26 @@ def encoder(vocabulary: str) -> WordEncoder:
     return WordEncoder(vocabulary)
 
 
+def _shared_vocabulary(docs: DataFrame, vocabulary_file: str | None):
+    path = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        return docs.sparkSession.sparkContext.broadcast(file.read())
+
+
+def decode(encoded: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
+    """Turn the column ``ids`` back into text: doc_id and decoded, null where ids is null."""
+    vocabulary = _shared_vocabulary(encoded, vocabulary_file)
+
+    def texts(batches):
+        words = encoder(vocabulary.value)
+        for batch in batches:
+            found = [None if ids is None else words.decode(ids) for ids in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "decoded": pa.array(found, pa.string())})
+
+    return encoded.select(encoded["doc_id"].cast("long").alias("doc_id"), "ids").mapInArrow(
+        texts, "doc_id long, decoded string")
+
+
 def encode_and_decode(docs: DataFrame, vocabulary_file: str | None = None, also: tuple[str, ...] = ()) -> DataFrame:
     """Encode every whole text to token ids and decode them again.
 
@@ -140,27 +160,27 @@ def encode_and_decode(docs: DataFrame, vocabulary_file: str | None = None, also:
     defaults to word_bpe_49k.json in the folder named by TOKENIZER_DIR; only
     the caller's process reads it.
     """
-    path = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    with open(path, encoding="utf-8") as file:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+    vocabulary = _shared_vocabulary(docs, vocabulary_file)
 
     def encode(batches):
         words = encoder(vocabulary.value)
         for batch in batches:
             for first, last, *_ in text.blocks(batch.column("text")):
                 rows = [words.encode(value) for value in batch.column("text").slice(first, last - first).to_pylist()]
+                ids = [list(map(int, row[1].split())) for row in rows]
+                decoded = [words.decode(row) for row in ids]
                 columns = {
                     "doc_id": batch.column("doc_id").slice(first, last - first),
                     "n_tokens": pa.array([row[0] for row in rows], pa.int64()),
                     "ids_sha256": pa.array([hashlib.sha256(row[1].encode()).hexdigest() for row in rows], pa.string()),
                     "decoded_sha256": pa.array(
-                        [hashlib.sha256(row[2].encode()).hexdigest() for row in rows], pa.string()
+                        [hashlib.sha256(value.encode()).hexdigest() for value in decoded], pa.string()
                     ),
                 }
                 if "ids" in also:
-                    columns["ids"] = pa.array([list(map(int, row[1].split())) for row in rows], pa.list_(pa.int32()))
+                    columns["ids"] = pa.array(ids, pa.list_(pa.int32()))
                 if "decoded" in also:
-                    columns["decoded"] = pa.array([row[2] for row in rows], pa.string())
+                    columns["decoded"] = pa.array(decoded, pa.string())
                 yield pa.RecordBatch.from_pydict(columns)
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
