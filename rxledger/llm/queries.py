@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxledger.llm.archives import archive_round_trip
 from rxledger.llm.bpe import encode_and_decode
 from rxledger.llm.contamination import benchmark_leaks
+from rxledger.llm.curriculum import curriculum
 from rxledger.llm.disclosure import KINDS, find_disclosures
 from rxledger.llm.near_duplicates import near_duplicates
 from rxledger.llm.outliers import judge_documents
@@ -95,3 +96,19 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the benchmark items that it repeats."""
     return benchmark_leaks(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its place in a training mix of as many words as the corpus holds.
+
+    Sources in alphabetical order weigh 5, 2 and 1 in turn: the first fade from
+    6 to 4, the second grow from 1 to 3 and the third stay.
+    """
+    docs = table(spark, base_dir, "documents")
+    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % 3
+    line = lambda first, last: F.array(*[
+        F.struct(F.lit(at).alias("at"), F.lit(weight).alias("weight")) for at, weight in ((0.0, first), (1.0, last))])
+    schedules = docs.select("source").distinct().select(
+        "source", F.when(turn == 0, line(6.0, 4.0)).when(turn == 1, line(1.0, 3.0)).otherwise(line(1.0, 1.0)).alias("schedule"))
+    return curriculum(docs, schedules).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "position", "takes")
