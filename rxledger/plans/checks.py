@@ -12,7 +12,8 @@ from rxledger.operators import history, quality, reports
 from rxledger.operators.cleaning import RAW_CLAIM_COLUMNS, RAW_CLAIM_TEXT_COLUMNS, clean_claims
 from rxledger.plans import inputs
 from rxledger.sources import csv_lines, formats
-from rxledger.sources.writers import fresh_dir, write_table
+from rxledger.sources.folders import fresh_dir
+from rxledger.sources.writers import write_table
 
 CHANGES_CUTOFF = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
 REPORT_DATE = dt.date(2026, 1, 31)

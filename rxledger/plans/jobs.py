@@ -20,10 +20,10 @@ from rxledger.operators.cleaning import CLEAN_CLAIM_COLUMNS, RAW_CLAIM_COLUMNS,
 from rxledger.operators.reports import CITY_REPORT_COLUMNS, TOP_PRESCRIBER_COLUMNS, city_report, top_prescribers
 from rxledger.plans import inputs
 from rxledger.sources.csv_lines import read_claim_csv
+from rxledger.sources.folders import fresh_dir
 from rxledger.sources.formats import detect_format, read_table
 from rxledger.sources.writers import (
     copy_dataset,
-    fresh_dir,
     publish_snapshot,
     write_json_report,
     write_orc_report,

@@ -16,7 +16,8 @@ from rxledger.functions import first_int, full_name, lenient_double, lenient_int
 from rxledger.operators import cleaning, ordering, quality, reports
 from rxledger.plans import inputs
 from rxledger.sources.formats import read_table
-from rxledger.sources.writers import fresh_dir, write_table
+from rxledger.sources.folders import fresh_dir
+from rxledger.sources.writers import write_table
 
 # The eleven staged claim columns the cleaner reads, and their report names.
 CLAIM_RENAMES = {

@@ -16,7 +16,8 @@ from rxledger.plans import inputs
 from rxledger.plans.jobs import read_city_report, run_command
 from rxledger.sources.csv_lines import malformed_lines, parse_claim_lines, read_lines
 from rxledger.sources.formats import read_table
-from rxledger.sources.writers import fresh_dir, write_json_report, write_orc_report, write_table
+from rxledger.sources.folders import fresh_dir
+from rxledger.sources.writers import write_json_report, write_orc_report, write_table
 
 
 def refresh_reports(cities: DataFrame, staged: DataFrame, lines: DataFrame, out_dir: str) -> None:

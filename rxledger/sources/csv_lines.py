@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxledger.functions.parsing import DECIMAL_NUMBER, WHOLE_NUMBER
 from rxledger.operators.cleaning import RAW_CLAIM_TEXT_COLUMNS
+from rxledger.sources.folders import written_once
 
 # One field: a run of characters other than commas and quotes, quoted
 # segments (which may hold commas) and an unterminated quoted tail, followed by
@@ -31,6 +32,11 @@ _FIELD = r'((?:[^,"]++|"[^"]*+"|"[^"]*+\z)*+)(?:,|\z)'
 _QUOTED = r'"[^"]*+(?:"|\z)'
 
 
+def quoted(name: str) -> str:
+    """A column name of any characters, as F.col takes it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def line_text(line: Column | str) -> Column:
     """The line's content: without a leading U+FEFF or a trailing carriage return."""
     line = F.col(line) if isinstance(line, str) else line
@@ -69,20 +75,29 @@ def field_count(text: Column) -> Column:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Landed text files under ``path`` (compressed ones included) as
-    (source_file, line_no, line), lines numbered from 1 and split at line
-    feeds, a carriage return left on its line.
+    (source_file, line_no, line): the file's full path, and its lines numbered
+    from 1 and split at line feeds, a carriage return left on its line. A leading
+    byte-order mark is not part of the first line.
 
-    Each file is read whole into one row and exploded, which keeps a file's
-    line order; landed claim files are bounded (tens of thousands of lines),
-    and every file is its own task.
+    Several tasks read a large file. A task knows the place of a line only within
+    its own part of the file, so the lines are written once to the shared folder,
+    and every part then starts counting where the parts before it end.
     """
-    # text() sets wholetext from its own argument, so it is passed there.
-    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-    text = F.regexp_replace("value", "\n\\z", "")
-    return files.select(
-        F.col("_metadata.file_name").alias("source_file"),
-        F.posexplode(F.split(text, "\n", -1)).alias("_pos", "line"),
-    ).select("source_file", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    files = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
+    # Paths come URL-encoded, with a plus sign as it is.
+    name = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    rows = written_once(
+        files.select(
+            name.alias("source_file"), F.col("_metadata.file_block_start").alias("_part"),
+            F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line")),
+        "landed-lines",
+    )
+    before = Window.partitionBy("_file").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy(F.xxhash64("source_file").alias("_file"), F.col("_part").alias("_from")).agg(
+        F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+    parts = parts.select("_file", "_from", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    numbered = rows.join(parts, (F.xxhash64("source_file") == F.col("_file")) & (F.col("_part") == F.col("_from")))
+    return numbered.select("source_file", (F.col("_row") + F.col("_shift") + 1).alias("line_no"), "line")
 
 
 def read_claim_csv(spark: SparkSession, path: str, columns: Sequence[str] = RAW_CLAIM_TEXT_COLUMNS) -> DataFrame:
@@ -91,6 +106,19 @@ def read_claim_csv(spark: SparkSession, path: str, columns: Sequence[str] = RAW_
     return parse_claim_lines(read_lines(spark, path), columns)
 
 
+def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files of any columns as text, each read by its own header.
+
+    The columns are those that any header names, in the order of the first file
+    (by path) that has them. A column that a file lacks is NULL in its rows.
+    """
+    lines = read_lines(spark, path)
+    named = _headers(lines).select("source_file", F.posexplode("_header").alias("at", "name")).where("name is not null")
+    first = named.groupBy("name").agg(F.min(F.struct("source_file", "at")).alias("first")).orderBy("first")
+    names = [row["name"] for row in first.collect()]
+    return parse_claim_lines(lines, names).select(*[F.col(quoted(name)) for name in names])
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select(
         "source_file", fields(line_text("line")).alias("_header")
@@ -176,7 +204,7 @@ def infer_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     into one row per column."""
     checks = []
     for c in columns:
-        v = F.col(c)
+        v = F.col(quoted(c))
         whole = v.rlike(WHOLE_NUMBER)
         # NULL values give NULL flags, which bool_and skips.
         checks += [

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rxledger.sources.csv_lines import infer_types, quoted, read_csv_by_header
 
 # Compression suffixes that defer the decision to the extension before them.
 COMPRESSION_EXTENSIONS = ["gz", "bz2", "deflate", "lz4", "snappy", "zst"]
@@ -100,13 +103,26 @@ def read_table(
     schema: str | None = None,
 ) -> DataFrame:
     """Read a Parquet or CSV dataset; the format is detected from file names
-    when not given. CSV is read with a header and, unless ``infer_schema`` or a
-    ``schema`` is asked for, every column as text."""
+    when not given. CSV files are read by their own headers, so their column
+    orders may differ, and every column is text unless ``infer_schema`` or a
+    ``schema`` is asked for; text that does not fit its type is NULL. Without
+    ``header`` the columns go by their places."""
     fmt = fmt or detect_format(spark, path)
     if fmt == "parquet":
         return spark.read.parquet(path)
+    if fmt == "csv" and header:
+        rows = read_csv_by_header(spark, path)
+        if schema is not None:
+            types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+        elif infer_schema:
+            types = {row["column_name"]: row["inferred_type"] for row in infer_types(rows, rows.columns).collect()}
+        else:
+            return rows
+        present = set(rows.columns)
+        return rows.select(*[
+            (F.col(quoted(name)) if name in present else F.lit(None)).try_cast(kind).alias(name) for name, kind in types.items()])
     if fmt == "csv":
-        reader = spark.read.option("header", header).option("escape", '"')
+        reader = spark.read.option("escape", '"')
         if schema is not None:
             reader = reader.schema(schema)
         elif infer_schema:

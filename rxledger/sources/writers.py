@@ -4,32 +4,15 @@ and dataset copies. Every writer replaces its own target so jobs can be rerun.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxledger.sources.csv_lines import read_claim_csv
 from rxledger.sources.formats import read_table
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    Job outputs and lineage cuts go there, never to a machine-local folder.
-    Raises when the session names none.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
-    return base.rstrip("/")
-
-
-def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the shared folder, for one run's outputs."""
-    return f"{shared_dir(spark)}/rxledger/{name}-{uuid.uuid4().hex}"
-
-
 def write_table(
     df: DataFrame,
     path: str,
@@ -100,6 +83,11 @@ def overlaps(spark: SparkSession, a: str, b: str) -> bool:
     return full_a.startswith(full_b) or full_b.startswith(full_a)
 
 
+def _reject_overlap(spark: SparkSession, source: str, target: str) -> None:
+    if overlaps(spark, source, target):
+        raise ValueError(f"target {target} overlaps source {source}")
+
+
 def copy_dataset(
     spark: SparkSession,
     source: str,
@@ -108,9 +96,18 @@ def copy_dataset(
     target_fmt: str = "parquet",
 ) -> None:
     """Copy every row of a dataset to another store as ``target_fmt``, replacing
-    an earlier copy. Rows and values are preserved, not bytes. A target inside
-    or containing the source is rejected, since overwriting it would delete
-    the input while it is read."""
-    if overlaps(spark, source, target):
-        raise ValueError(f"target {target} overlaps source {source}")
+    an earlier copy. Rows and values are preserved, not bytes; CSV files are read
+    by their own headers. A target inside or containing the source is rejected,
+    since overwriting it would delete the input while it is read."""
+    _reject_overlap(spark, source, target)
     write_table(read_table(spark, source, fmt), target, target_fmt)
+
+
+def copy_landed_claims(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a tree of landed claim CSV files to another store as one Parquet
+    dataset, replacing an earlier copy: the claim columns as text, aligned by
+    each file's own header, and ``folder``, the name of the file's folder."""
+    _reject_overlap(spark, source, target)
+    rows = read_claim_csv(spark, source)
+    folder = F.regexp_extract("source_file", "([^/]*)/[^/]*$", 1).alias("folder")
+    write_table(rows.select(folder, *rows.columns[2:]), target, "parquet")

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import duckcheck
 from rxledger.operators.cleaning import RAW_CLAIM_TEXT_COLUMNS
@@ -91,8 +92,8 @@ def test_read_landed_files(spark, scratch):
             fh.write(text)
     with gzip.open(f"{scratch}/c.csv.gz", "wt", encoding="utf-8", newline="") as fh:
         fh.write("npi,drug_name\n1000000004,DRUG D\n")
-    lines = {(r.source_file, r.line_no): r.line for r in csv_lines.read_lines(spark, scratch).collect()}
-    assert lines[("b.csv", 1)] == "﻿drug_name,npi\r" and lines[("b.csv", 3)] == "\r"
+    lines = {(r.source_file.split("/")[-1], r.line_no): r.line for r in csv_lines.read_lines(spark, scratch).collect()}
+    assert lines[("b.csv", 1)] == "drug_name,npi\r" and lines[("b.csv", 3)] == "\r"
     assert ("a.csv", 4) not in lines
     rows = {(r.npi, r.drug_name) for r in csv_lines.read_claim_csv(spark, scratch).collect()}
     assert rows == {("1000000001", "DRUG A"), ("1000000002", "DRUG, B"), ("1000000003", "DRUG C"),
@@ -122,3 +123,56 @@ def test_landed_claims_feed_the_job_by_header(spark, scratch):
     run_pipeline(spark, f"{scratch}/city", f"{scratch}/claims", f"{scratch}/out")
     report = spark.read.json(f"{scratch}/out/city_report").first()
     assert (report.city, report.trx_counts, report.presc_counts) == ("YORK", 24, 2)
+
+
+def test_equal_names_other_orders_and_several_parts(spark, scratch):
+    """Made-up files: two share a name, one orders its columns differently, and each is read by several tasks."""
+    import os
+
+    from rxledger.sources.formats import read_table
+    from rxledger.sources.writers import copy_dataset, copy_landed_claims
+
+    expected = Counter()
+    for folder, order in (("a b+c", ["npi", "drug_name"]), ("d%20e", ["drug_name", "npi"])):
+        os.makedirs(f"{scratch}/in/{folder}")
+        rows = [{"npi": f"{folder} {i}", "drug_name": f'"DRUG, {i}"'} for i in range(3000)]
+        expected.update((folder, row["npi"], row["drug_name"].strip('"')) for row in rows)
+        # The header is repeated as a data line, which stays one.
+        lines = [",".join(order)] * 2 + [",".join(row[name] for name in order) for row in rows]
+        expected[folder, "npi", "drug_name"] += 1
+        with open(f"{scratch}/in/{folder}/claims.csv", "w") as file:
+            file.write("\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        lines = csv_lines.read_lines(spark, f"{scratch}/in")
+        places = lines.groupBy("source_file").agg(*[f("line_no") for f in (F.min, F.max, F.count_distinct)]).collect()
+        assert [tuple(row[1:]) for row in places] == [(1, 3002, 3002)] * 2
+        assert lines.where("line_no = 3002").where("line like '%2999%'").count() == 2
+        for _ in range(2):
+            copy_landed_claims(spark, f"{scratch}/in", f"{scratch}/claims")
+            copy_dataset(spark, f"{scratch}/in", f"{scratch}/copy")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    claims = spark.read.parquet(f"{scratch}/claims")
+    assert claims.columns == ["folder", *RAW_CLAIM_TEXT_COLUMNS]
+    assert Counter(map(tuple, claims.select("folder", "npi", "drug_name").collect())) == expected
+    copied = spark.read.parquet(f"{scratch}/copy")
+    assert copied.columns == ["npi", "drug_name"]
+    assert Counter(map(tuple, copied.collect())) == Counter((npi, drug) for _, npi, drug in expected.elements())
+    with pytest.raises(ValueError):
+        copy_landed_claims(spark, f"{scratch}/in", f"{scratch}/in/copy")
+    assert read_table(spark, f"{scratch}/in", schema="drug_name string, n int").where("n is null").count() == 6002
+
+
+def test_inferred_types_of_a_read(spark, scratch):
+    """Made-up values; the second file orders its columns differently."""
+    from rxledger.sources.formats import read_table
+
+    for name, text in (("a", "n,big,x,t\n1,3000000000,1.5,007 a\n,4,NaN,\n"), ("b", "t,x,big,n\nb,2,5,-7\n")):
+        with open(f"{scratch}/{name}.csv", "w") as file:
+            file.write(text)
+    typed = read_table(spark, scratch, infer_schema=True)
+    assert typed.dtypes == [("n", "int"), ("big", "bigint"), ("x", "double"), ("t", "string")]
+    assert Counter(str(tuple(row)) for row in typed.collect()) == Counter(
+        ["(1, 3000000000, 1.5, '007 a')", "(None, 4, nan, None)", "(-7, 5, 2.0, 'b')"])
