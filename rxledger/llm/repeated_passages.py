@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.llm import text
-from rxledger.llm.tables import stored
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 10
@@ -188,15 +187,17 @@ def _later_windows(docs: DataFrame, bits: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "doc_id": pa.array(doc[rows], pa.int64()), "at": pa.array(at[rows], pa.int32()),
                 "n": pa.array(np.diff(np.append(rows, len(doc))), pa.int32()),
-                "hash_a": pa.nulls(len(rows), pa.int64()), "hash_b": pa.nulls(len(rows), pa.int64()),
+                "hash_a": pa.array(doc[rows], pa.int64()), "hash_b": pa.array(at[rows], pa.int64()),
             })
 
-    # Batches can differ each time the input is read, so both kinds of rows must come from one reading.
-    found = stored(docs.mapInArrow(candidates, "doc_id long, at int, n int, hash_a long, hash_b long"), "repeated-windows")
-    order = Window.partitionBy("hash_a", "hash_b").orderBy("doc_id", "at")
-    across = found.where("n is null").withColumn("place", F.rank().over(order)).where("place > 1")
-    return found.where("n is not null").select("doc_id", "at", "n").unionByName(
-        across.select("doc_id", "at", F.lit(1).alias("n")))
+    # What is settled within a batch depends on its rows, so they come in an order that a repeated task keeps.
+    found = docs.sortWithinPartitions("doc_id", "text").mapInArrow(
+        candidates, "doc_id long, at int, n int, hash_a long, hash_b long")
+    # Settled windows pass through the same shuffle under keys of their own place, so they meet no group.
+    settled = F.col("n").isNotNull()
+    order = Window.partitionBy("hash_a", "hash_b", settled).orderBy("doc_id", "at")
+    return found.withColumn("place", F.rank().over(order)).where(settled | (F.col("place") > 1)).select(
+        "doc_id", "at", F.coalesce("n", F.lit(1)).alias("n"))
 
 
 def remove_repeated_passages(docs: DataFrame, with_text: bool = False) -> DataFrame:
