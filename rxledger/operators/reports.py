@@ -81,15 +81,19 @@ def city_prescriber_parts(claims: DataFrame, *also: Column) -> DataFrame:
     )
 
 
-def totals_from_parts(parts: DataFrame) -> DataFrame:
-    """City totals from :func:`city_prescriber_parts` with ``fill``, the count
-    that each missing one of the prescriber gets (NULL: it stays missing)."""
+def part_total() -> Column:
+    """A prescriber's claims in a city from :func:`city_prescriber_parts` with
+    ``fill``, the count that each missing one gets (NULL: it stays missing)."""
     filled = F.when(F.col("missing_rows") > 0, F.col("missing_rows") * F.col("fill"))
     known = F.when(F.col("known_rows") > 0, F.col("known_sum"))
     zero = F.lit(0)
-    trx = F.when(known.isNotNull() | filled.isNotNull(), F.coalesce(known, zero) + F.coalesce(filled, zero))
+    return F.when(known.isNotNull() | filled.isNotNull(), F.coalesce(known, zero) + F.coalesce(filled, zero))
+
+
+def totals_from_parts(parts: DataFrame) -> DataFrame:
+    """City totals from :func:`city_prescriber_parts` with ``fill`` (see :func:`part_total`)."""
     return parts.groupBy("presc_state", "presc_city").agg(
-        F.sum(trx).cast("bigint").alias("trx_counts"), F.count("presc_id").alias("presc_counts")
+        F.sum(part_total()).cast("bigint").alias("trx_counts"), F.count("presc_id").alias("presc_counts")
     )
 
 
