@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions import lenient_double, money, round_half_up_int, whole_number
+from rxledger.functions import lenient_double, money, round_half_up_int, truncate_int, whole_number
 
 
 def approx_distinct_by(df: DataFrame, by: list[str], col: str, name: str, log_entries: int = 14) -> DataFrame:
@@ -57,52 +57,39 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     return df.where(F.rand(seed) < F.lit(fraction))
 
 
-def claim_count_regression(clean_with_raw: DataFrame) -> DataFrame:
-    """Ordinary least squares of claim count on days of supply and cost.
+def claim_count_regression(claims: DataFrame) -> DataFrame:
+    """Ordinary least squares of claim count on days of supply and cost, from
+    one scan of staged ``claims``.
 
-    Training rows: counts read from the file (not filled), a whole-number day
-    supply and a plain money amount. The fit comes from centred sums (a first
-    pass for the means, a second for the cross products), which avoids the
-    cancellation of raw sums of squares; one row out: the coefficients, the
-    rows used and R squared.
+    Training rows: those that cleaning keeps with a count read from the file
+    (not filled), a whole-number day supply and a plain money amount. Spark's
+    variances and covariances are centred and merged per task, which avoids the
+    cancellation of raw sums of squares. One row out: the coefficients, the rows
+    used and R squared; NULL coefficients where the rows don't determine them.
     """
-    rows = clean_with_raw.where(
-        F.col("total_claim_count").isNotNull()
-        & lenient_double("total_claim_count").isNotNull()
-        & F.col("trx_cnt").isNotNull()
-    ).select(
-        F.col("trx_cnt").cast("double").alias("y"),
+    rows = claims.where(F.col("npi").isNotNull() & F.col("drug_name").isNotNull()).select(
+        truncate_int(lenient_double("total_claim_count")).cast("double").alias("y"),
         whole_number("total_day_supply").cast("double").alias("x1"),
         money("total_drug_cost").cast("double").alias("x2"),
-    ).where(F.col("x1").isNotNull() & F.col("x2").isNotNull())
-    means = rows.agg(
-        F.count(F.lit(1)).alias("n"), F.avg("y").alias("my"), F.avg("x1").alias("m1"), F.avg("x2").alias("m2")
-    ).withColumn("_one", F.lit(1))
-    centred = rows.withColumn("_one", F.lit(1)).join(F.broadcast(means), "_one").select(
-        "n", "my", "m1", "m2",
-        (F.col("y") - F.col("my")).alias("dy"),
-        (F.col("x1") - F.col("m1")).alias("d1"),
-        (F.col("x2") - F.col("m2")).alias("d2"),
+    ).where(F.col("y").isNotNull() & F.col("x1").isNotNull() & F.col("x2").isNotNull())
+    s = rows.agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(name).alias(f"m_{name}") for name in ("y", "x1", "x2")],
+        F.var_pop("x1").alias("s11"), F.var_pop("x2").alias("s22"), F.covar_pop("x1", "x2").alias("s12"),
+        F.covar_pop("x1", "y").alias("s1y"), F.covar_pop("x2", "y").alias("s2y"), F.var_pop("y").alias("syy"),
     )
-    s = centred.groupBy("n", "my", "m1", "m2").agg(
-        F.sum(F.col("d1") * F.col("d1")).alias("s11"),
-        F.sum(F.col("d2") * F.col("d2")).alias("s22"),
-        F.sum(F.col("d1") * F.col("d2")).alias("s12"),
-        F.sum(F.col("d1") * F.col("dy")).alias("s1y"),
-        F.sum(F.col("d2") * F.col("dy")).alias("s2y"),
-        F.sum(F.col("dy") * F.col("dy")).alias("syy"),
+    det = F.nullif(F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12"), F.lit(0.0))
+    fitted = s.select(
+        "*",
+        ((F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y")) / det).alias("b_supply"),
+        ((F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y")) / det).alias("b_cost"),
     )
-    det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
-    b1 = (F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y")) / det
-    b2 = (F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y")) / det
-    fitted = s.select("*", b1.alias("b_supply"), b2.alias("b_cost"))
     sse = F.col("syy") - F.col("b_supply") * F.col("s1y") - F.col("b_cost") * F.col("s2y")
     return fitted.select(
-        (F.col("my") - F.col("b_supply") * F.col("m1") - F.col("b_cost") * F.col("m2")).alias("intercept"),
+        (F.col("m_y") - F.col("b_supply") * F.col("m_x1") - F.col("b_cost") * F.col("m_x2")).alias("intercept"),
         "b_supply",
         "b_cost",
         F.col("n").alias("rows_used"),
-        (F.lit(1.0) - sse / F.col("syy")).alias("r2"),
+        (F.lit(1.0) - sse / F.nullif("syy", F.lit(0.0))).alias("r2"),
     )
 
 

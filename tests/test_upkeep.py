@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import duckcheck
+import fixtures
 from rxledger.operators import corrections, locations
 from rxledger.operators.cleaning import RAW_CLAIM_TEXT_COLUMNS
 from rxledger.operators.history import LATEST_CLAIM_ROWS_SQL
@@ -94,3 +95,16 @@ def test_no_served_city(spark):
     base = duckcheck.data_dir("sf0.001")
     rows = locations.nearest_prescriber_city(inputs.cities(spark, base), inputs.claims(spark, base).limit(0)).collect()
     assert rows and all(r.nearest_city_id is None and r.distance_km is None for r in rows)
+
+
+def test_incomplete_runs_are_not_published(spark, scratch):
+    """The made-up golden claims, then a part of them, then none."""
+    from rxledger.plans.publishing import publish_if_complete, published_report
+
+    cities, claims = fixtures.cities(spark), fixtures.claims(spark)
+    assert published_report(spark, scratch) is None
+    runs = [publish_if_complete(cities, rows, scratch, run_id) for run_id, rows in (
+        ("none", claims.limit(0)), ("all", claims), ("part", claims.where("npi = npi").limit(3)), ("all", claims))]
+    assert [run.published for run in runs] == [False, True, False, True]
+    run_id, report = published_report(spark, scratch)
+    assert run_id == "all" and report.count() == runs[1].report_rows == len(fixtures.EXPECTED_CITY_REPORT)
