@@ -40,10 +40,15 @@ def write_archives(pages: DataFrame, path: str, records: int = ARCHIVE_RECORDS)
     once, to meet the few digests that occur repeatedly; skewed digests are
     split by adaptive execution.
     """
+    seconds = F.unix_seconds(F.coalesce("captured_at", F.timestamp_seconds(F.lit(0))))
+    clock = F.pmod(seconds, F.lit(86400))
+    at = F.format_string(  # in UTC, whatever the session's time zone
+        "%sT%02d:%02d:%02dZ", F.date_from_unix_date(F.floor(seconds / 86400).cast("int")).cast("string"),
+        F.floor(clock / 3600), F.floor(clock / 60) % 60, clock % 60)
     pages = pages.select(
         "page_id",
         F.regexp_replace(F.coalesce("url", F.lit("")), "[\\x00-\\x20]", "").alias("url"),
-        F.date_format(F.coalesce("captured_at", F.timestamp_seconds(F.lit(0))), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("at"),
+        at.alias("at"),
         F.coalesce("html", F.lit("")).alias("html"),
     ).withColumn("digest", F.sha2(F.col("html").cast("binary"), 256))
     repeated = (

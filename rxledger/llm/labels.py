@@ -25,9 +25,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
         for value in (0, 1)
     ]
     ids = F.broadcast(chosen[0].unionByName(chosen[1]))
-    return docs.where(F.octet_length("text") <= MAX_TEXT_BYTES).join(ids, F.col("doc_id") == F.col("label_id")).select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("lang", F.lit("")).alias("lang"), "label"
-    )
+    texts = docs.where(F.octet_length("text") <= MAX_TEXT_BYTES).select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("lang", F.lit("")).alias("lang"))
+    return texts.join(ids, F.col("doc_id") == F.col("label_id")).drop("label_id")
 
 
 def class_odds(labels: DataFrame, label: str) -> float:
