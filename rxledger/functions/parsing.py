@@ -27,7 +27,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_spaces(c: Column | str) -> Column:
     """Remove leading and trailing whitespace (blanks, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
+    return F.btrim(_col(c), F.lit(" \t\n\x0b\f\r"))
 
 
 def first_int(c: Column | str) -> Column:
