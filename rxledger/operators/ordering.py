@@ -4,8 +4,9 @@ A window partitioned by a hot key (one state or specialty may hold a third of
 all rows) runs that whole group in a single task. These operators instead give
 every row its position in one global sort: Spark range-partitions the sort
 across all tasks, counts rows per sorted partition, and adds each partition's
-offset (a table with one row per partition, broadcast). Ranks and percentiles
-then follow from positions with ordinary aggregations and equi-joins.
+offset (a table with one row per partition, broadcast). Ranks then follow from
+positions with ordinary aggregations and equi-joins.
+Percentiles sort only the few rows that a sketch leaves in question.
 """
 
 from __future__ import annotations
@@ -88,36 +89,81 @@ def rank_within(
     return out.select(*df.columns, *extra)
 
 
-def exact_percentiles(df: DataFrame, by: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
+def exact_percentiles(
+    df: DataFrame, by: Sequence[str], value: str, probs: dict[str, float], accuracy: int = 10_000
+) -> DataFrame:
     """Per ``by`` group: the count of non-NULL values as ``n`` and, for each
     name -> p in ``probs``, the percentile of ``value`` interpolating linearly
     between the two nearest order statistics (position p * (n - 1) from 0).
 
-    NULL values are left out; NULL keys form their own group. Only the two
-    order statistics per percentile are fetched, by position.
+    NULL values are left out; NULL keys form their own group. A sketch gives two
+    values close to each side of a percentile, one pass counts the rows up to
+    them, and only the rows strictly between them, about 4 in ``accuracy``, are
+    sorted. Rows tied with one of the two values are counted, never sorted. Where
+    the counts show that the two values miss the percentile, as in groups of few
+    rows, the whole group is sorted. This runs jobs when called.
     """
-    values = df.where(F.col(value).isNotNull()).select(*by, value)
-    order = [F.col(c).asc_nulls_first() for c in by] + [F.col(value).asc()]
-    positioned = with_global_position(values, order, "_pos")
-    # A group is identified by its first position, which is never NULL.
-    stats = positioned.groupBy(*by).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("n"))
-    spots = {}
-    for name, p in probs.items():
-        h = F.lit(p) * (F.col("n") - 1)
-        spots[name] = (F.col("_start") + F.floor(h), F.col("_start") + F.ceil(h), h - F.floor(h))
-    needed = stats.select(
-        "_start", F.explode(F.array(*[c.cast("bigint") for lo, hi, _ in spots.values() for c in (lo, hi)])).alias("_pos")
-    ).distinct()
-    picked = needed.join(positioned.select("_pos", F.col(value).alias("_v")), "_pos")
-    # At most two entries per percentile and group.
-    found = picked.groupBy("_start").agg(F.map_from_entries(F.collect_list(F.struct("_pos", "_v"))).alias("_at"))
-    out = stats.join(found, "_start")
-    result = []
-    for name, (lo, hi, frac) in spots.items():
-        v_lo = F.element_at("_at", lo.cast("bigint"))
-        v_hi = F.element_at("_at", hi.cast("bigint"))
-        result.append((v_lo + frac * (v_hi - v_lo)).alias(name))
-    return out.select(*by, "n", *result)
+    v = F.col(value)
+    values = df.where(v.isNotNull()).select(*by, value).persist(StorageLevel.MEMORY_AND_DISK)
+    near = [min(max(p + side * 2 / accuracy, 0.0), 1.0) for p in probs.values() for side in (-1, 1)]
+    ends = values.groupBy(*by).agg(F.percentile_approx(value, near, accuracy).alias("_ends"))
+    counts = [F.count(F.lit(1)).alias("n"), F.first("_ends").alias("_ends")]
+    for i in range(len(near)):
+        end = F.col("_ends")[i]
+        counts += [F.count_if(v < end).alias(f"_below_{i}"), F.count_if(v <= end).alias(f"_upto_{i}")]
+    cuts = []
+    for place, p in enumerate(probs.values()):
+        low, high = 2 * place, 2 * place + 1
+        spot = F.lit(p) * (F.col("n") - 1)
+        hit = (F.floor(spot) >= F.col(f"_below_{low}")) & (F.ceil(spot) < F.col(f"_upto_{high}"))
+        cuts.append(F.struct(
+            F.lit(place).alias("place"),
+            spot.alias("spot"),
+            F.when(hit, F.col("_ends")[low]).alias("lower"),
+            F.when(hit, F.col("_ends")[high]).alias("upper"),
+            # Positions of the rows strictly between the two values: from first up to last.
+            F.when(hit, F.col(f"_upto_{low}")).otherwise(0).alias("first"),
+            F.when(hit, F.col(f"_below_{high}")).otherwise(F.col("n")).alias("last"),
+        ))
+    groups = (
+        _null_safe_join(values, ends, by).groupBy(*by).agg(*counts)
+        .select(*by, "n", F.array(*cuts).alias("_cuts"), F.monotonically_increasing_id().alias("_group"))
+        .checkpoint()
+    )
+
+    def between(cut: Column) -> Column:
+        return (cut["lower"].isNull() | (v > cut["lower"])) & (cut["upper"].isNull() | (v < cut["upper"]))
+
+    inner = _null_safe_join(values, groups, by).select("_group", F.explode(F.filter("_cuts", between)).alias("_cut"), value)
+    inner = inner.select("_group", F.col("_cut.place").alias("place"), v.alias("_v"))
+    positioned = with_global_position(inner, [F.col("_group"), F.col("place"), F.col("_v")], "_pos")
+    values.unpersist()
+
+    cut = groups.select("_group", F.explode("_cuts").alias("_cut")).select("_group", "_cut.*")
+    starts = positioned.groupBy("_group", "place").agg(F.min("_pos").alias("_start"))
+    needed = cut.join(starts, ["_group", "place"]).select(
+        "_group", "place", "_start", "first", "last", F.explode(F.array(F.floor("spot"), F.ceil("spot"))).alias("_at")
+    ).where((F.col("_at") >= F.col("first")) & (F.col("_at") < F.col("last")))
+    found = (
+        needed.select("_group", "place", (F.col("_start") + F.col("_at") - F.col("first")).alias("_pos"))
+        .join(positioned.select("_pos", "_v"), "_pos")
+        .groupBy("_group", "place").agg(F.min("_v").alias("_least"), F.max("_v").alias("_most"))
+    )
+
+    def at(position: Column, sorted_value: str) -> Column:
+        return (
+            F.when(position < F.col("first"), F.col("lower"))
+            .when(position >= F.col("last"), F.col("upper"))
+            .otherwise(F.col(sorted_value))
+        )
+
+    low, high = at(F.floor("spot"), "_least"), at(F.ceil("spot"), "_most")
+    results = cut.join(found, ["_group", "place"], "left").select(
+        "_group", "place", (low + (F.col("spot") - F.floor("spot")) * (high - low)).alias("_result")
+    ).groupBy("_group").agg(*[
+        F.max(F.when(F.col("place") == place, F.col("_result"))).alias(name) for place, name in enumerate(probs)
+    ])
+    return groups.join(results, "_group").select(*by, "n", *probs)
 
 
 def dense_rank_within(

@@ -3,9 +3,11 @@ windows, including a group dominated by one tied value."""
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rxledger.operators import ordering
 from rxledger.operators.ordering import dense_rank_within, exact_percentiles, rank_within, with_global_position
 
 
@@ -43,3 +45,30 @@ def test_percentiles_match_builtin(spark):
     }
     got = {r.g: (r.n, r.p50, r.p90) for r in exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9}).collect()}
     assert got == want
+
+
+def test_percentiles_sort_only_rows_near_them(spark, monkeypatch):
+    # Made-up values: one group of distinct values, one where most rows tie, and groups of one to three rows.
+    df = spark.range(40_000).select(
+        F.when(F.col("id") < 6, F.concat(F.lit("few"), F.floor(F.sqrt(F.col("id") + 0.1))))
+        .when(F.col("id") % 4 == 0, "ties").otherwise("distinct").alias("g"),
+        F.when((F.col("id") % 4 == 0) & (F.col("id") % 3 < 2), 0.5).otherwise((F.col("id") * 7919) % 40_009 / 7).alias("v"),
+    ).repartition(4)
+    sorted_rows = []
+
+    def counted(rows, *args):
+        sorted_rows.append(rows.count())
+        return with_global_position(rows, *args)
+
+    monkeypatch.setattr(ordering, "with_global_position", counted)
+    probs = {"least": 0.0, "p50": 0.5, "p90": 0.9, "most": 1.0}
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", probs, accuracy=1000).collect()}
+    want = df.groupBy("g").agg(F.count("v").alias("n"), *[F.percentile("v", p).alias(name) for name, p in probs.items()])
+    for row in want.collect():
+        assert got.pop(row.g)[1:] == pytest.approx(tuple(row)[1:], rel=1e-12)
+    assert not got and sorted_rows[0] < 1000
+
+
+def test_percentiles_of_no_rows(spark):
+    none = spark.createDataFrame([("a", None)], "g string, v double")
+    assert exact_percentiles(none, ["g"], "v", {"p50": 0.5}).collect() == []
