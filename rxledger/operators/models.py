@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,18 +94,23 @@ def peer_anomaly_scores(clean: DataFrame, peers: tuple[str, ...] = ("presc_spclt
 
 
 def drug_mix_features(clean: DataFrame) -> DataFrame:
-    """Per prescriber, the share of its claims in every drug, as a vector in
-    the order of the drugs' names. The names are one row, bounded by the drug
-    catalogue; the result is checkpointed, since models read it many times."""
+    """Per prescriber, the share of its claims in every drug, as a sparse vector
+    in the order of the drugs' names. A vector holds the prescriber's own drugs
+    only, whatever the size of the catalogue. The result is checkpointed, since
+    models read it many times."""
     rows = clean.where(F.col("trx_cnt") > 0).groupBy("presc_id", "drug_name").agg(F.sum("trx_cnt").alias("claims"))
-    names = rows.agg(F.array_sort(F.collect_set("drug_name")).alias("names")).withColumn("_one", F.lit(1))
-    mixes = rows.groupBy("presc_id").agg(
-        F.sum("claims").alias("total"), F.map_from_entries(F.collect_list(F.struct("drug_name", "claims"))).alias("mix")
-    ).withColumn("_one", F.lit(1))
-    shares = F.transform("names", lambda name: F.coalesce(F.try_element_at("mix", name) / F.col("total"), F.lit(0.0)))
-    return mixes.join(F.broadcast(names), "_one").select(
-        "presc_id", array_to_vector(shares).alias("features")
-    ).checkpoint()
+    drugs = with_global_position(rows.select("drug_name").distinct(), [F.col("drug_name")], "drug")
+    size = drugs.count()
+    mixes = rows.join(drugs, "drug_name").groupBy("presc_id").agg(
+        F.sum("claims").alias("total"), F.array_sort(F.collect_list(F.struct("drug", "claims"))).alias("mix")
+    )
+
+    @F.udf(VectorUDT())
+    def sparse(places, shares):
+        return Vectors.sparse(size, places, shares)
+
+    shares = F.transform("mix", lambda part: part["claims"] / F.col("total"))
+    return mixes.select("presc_id", sparse("mix.drug", shares).alias("features")).checkpoint()
 
 
 def drug_mix_clusters(clean: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
@@ -113,14 +119,20 @@ def drug_mix_clusters(clean: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     prescriber's cluster and its distance to the cluster centre."""
     data = drug_mix_features(clean)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
-    centres = model.clusterCenters()
-    assigned = model.transform(data)
-    centre = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])[F.col("cluster")]
-    vec = vector_to_array("features")
-    dist = F.sqrt(F.aggregate(
-        F.zip_with(vec, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
-    ))
-    return assigned.select("presc_id", F.col("cluster").cast("int").alias("cluster"), dist.alias("distance"))
+    centres = clean.sparkSession.sparkContext.broadcast(
+        [(centre, float(centre @ centre)) for centre in model.clusterCenters()]
+    )
+
+    @F.udf("double")
+    def distance(cluster, features):
+        centre, square = centres.value[cluster]
+        own = centre[features.indices]
+        # The centre's drugs that the prescriber lacks count in full.
+        return float(np.sqrt(max(square - own @ own, 0.0) + np.sum((features.values - own) ** 2)))
+
+    return model.transform(data).select(
+        "presc_id", F.col("cluster").cast("int").alias("cluster"), distance("cluster", "features").alias("distance")
+    )
 
 
 def specialty_classifier(clean: DataFrame, holdout: int = 5, doubt: float = 0.8) -> DataFrame:

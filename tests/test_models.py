@@ -42,6 +42,9 @@ def test_rare_drugs_shape_the_mix(spark):
     vectors = {row.presc_id: row.features.toArray() for row in mix.collect()}
     assert all(len(v) == 81 and v.sum() == pytest.approx(1) for v in vectors.values())
     assert vectors["p0"][-1] > 0 == vectors["p1"][-1]
+    drugs = {row.presc_id: len(row.features.indices) for row in mix.collect()}
+    assert drugs == {f"p{i}": len(range(i, 80, 9)) + (i == 0) for i in range(9)}
+
 
 
 def test_anomaly_scores_match_pandas(spark, clean_pdf):
@@ -65,7 +68,12 @@ def test_clusters_cover_every_prescriber(spark, clean_pdf):
     got = models.drug_mix_clusters(clean, k=4).toPandas()
     expected = pdf[pdf.trx_cnt > 0].presc_id.nunique()
     assert len(got) == expected == got.presc_id.nunique()
-    assert got.cluster.between(0, 3).all() and (got.distance >= 0).all()
+    assert got.cluster.between(0, 3).all()
+    mix = {row.presc_id: row.features.toArray() for row in models.drug_mix_features(clean).collect()}
+    for _, group in got.groupby("cluster"):
+        vectors = np.array([mix[presc_id] for presc_id in group.presc_id])
+        apart = np.linalg.norm(vectors - vectors.mean(axis=0), axis=1)
+        assert group.distance.to_numpy() == pytest.approx(apart, abs=0.02)
 
 
 def test_classifier_beats_the_majority_class_on_training_rows(spark, clean_pdf):
