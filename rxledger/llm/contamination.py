@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ OVERLAP = 0.75
 K1, B = 1.2, 0.75
 POSTING_BLOCK = 32
 INDEX_ITEMS = 100_000
+INDEX_BYTES = 100_000_000
 FILTER_BITS = 22
 
 _BREAKS = text.separators("letters")
@@ -46,35 +48,59 @@ def word_pairs(value: str) -> np.ndarray:
     return text.hash_runs(words, 2) if len(words) > 1 else text.hash_runs(words, 1)
 
 
+def question_and_answer(value: str) -> tuple[np.ndarray, np.ndarray]:
+    """Word pairs of an item's question and of its answer, the text's last sentence."""
+    pairs = word_pairs(value)
+    cut = None
+    for cut in _LAST_SENTENCE.finditer(value):
+        pass
+    answer = min(len(word_hashes(value[cut.end() :])) if cut else 0, len(pairs))
+    return pairs[: len(pairs) - answer], pairs[len(pairs) - answer :]
+
+
+def item_units(pairs: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The terms of every 32 words of an item, and how often each occurs."""
+    last = max(0, len(pairs) - UNIT_WORDS)
+    return [np.unique(pairs[begin : begin + UNIT_WORDS], return_counts=True)
+            for begin in [*range(0, last, UNIT_WORDS), last]]
+
+
+class TermUse(NamedTuple):
+    """How a whole benchmark uses terms: the number of units that hold each, of all units, and their mean length."""
+
+    holders: dict[int, int]
+    units: int
+    mean: float
+
+
 class ItemIndex:
     """Inverted index of benchmark items with BM25 weights and their block maxima.
 
     Longer items are indexed in units of 32 words, so each unit lies whole in
     one of the overlapping passages of 64 words. Weights are divided by the
-    score of the unit's own text, so one threshold fits all.
+    score of the unit's own text, so one threshold fits all. An index of a part
+    of the benchmark takes the term statistics of the whole as ``use``.
     """
 
-    def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(item, *self._parts(value)) for item, value in items]
+    def __init__(self, items: list[tuple[int, str]], use: TermUse | None = None):
+        self.items = [(item, *question_and_answer(value)) for item, value in items]
         units = []
         for number, (_, question, answer) in enumerate(self.items):
-            pairs = np.concatenate([question, answer])
-            last = max(0, len(pairs) - UNIT_WORDS)
-            for begin in [*range(0, last, UNIT_WORDS), last]:
-                units.append((number, *np.unique(pairs[begin : begin + UNIT_WORDS], return_counts=True)))
+            units += [(number, *unit) for unit in item_units(np.concatenate([question, answer]))]
         self.unit_items = [unit[0] for unit in units]
         found: dict[int, list[tuple[int, int]]] = {}
         for unit, (_, terms, counts) in enumerate(units):
             for term, count in zip(terms.tolist(), counts.tolist()):
                 found.setdefault(term, []).append((unit, count))
         length = [int(counts.sum()) for _, _, counts in units]
-        mean = sum(length) / max(1, len(length))
+        if use is None:
+            use = TermUse({term: len(held) for term, held in found.items()}, len(units), sum(length) / max(1, len(units)))
         own = [0.0] * len(units)
         weights = {}
         for term, postings in found.items():
-            rarity = np.log(1 + (len(units) - len(postings) + 0.5) / (len(postings) + 0.5))
+            rarity = np.log(1 + (use.units - use.holders[term] + 0.5) / (use.holders[term] + 0.5))
             weights[term] = [
-                rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * length[unit] / mean)) for unit, count in postings
+                rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * length[unit] / use.mean)) for unit, count in postings
             ]
             for (unit, _), weight in zip(postings, weights[term]):
                 own[unit] += weight
@@ -89,17 +115,6 @@ class ItemIndex:
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self.terms >> np.uint64(64 - FILTER_BITS)] = True
 
-    @staticmethod
-    def _parts(value: str) -> tuple[np.ndarray, np.ndarray]:
-        """Word pairs of the question and of the answer, the text's last sentence."""
-        pairs = word_pairs(value)
-        cut = None
-        for cut in _LAST_SENTENCE.finditer(value):
-            pass
-        answer = len(word_hashes(value[cut.end() :])) if cut else 0
-        answer = min(answer, len(pairs))
-        return pairs[: len(pairs) - answer], pairs[len(pairs) - answer :]
-
     def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of the hashes that are terms of the index, and the terms' numbers."""
         at = np.flatnonzero(self.filter[hashes >> np.uint64(64 - FILTER_BITS)])
@@ -183,8 +198,27 @@ class ItemIndex:
         return sorted(result)
 
 
-def _find(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
-    index = docs.sparkSession.sparkContext.broadcast(ItemIndex(items))
+def _term_use(items: DataFrame) -> DataFrame:
+    """Per term of the items: the units that hold it, the parts of the benchmark
+    with such units, and its share in the number of all units and their length."""
+
+    def terms(batches):
+        for batch in batches:
+            for part, value in zip(batch.column("part").to_pylist(), batch.column("text").to_pylist()):
+                for unit, counts in item_units(np.concatenate(question_and_answer(value))):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(unit), part, np.int64)), pa.array(unit.view(np.int64)),
+                         pa.array(counts.astype(np.int64)), pa.array((np.arange(len(unit)) == 0).astype(np.int64))],
+                        names=["part", "term", "times", "units"])
+
+    return items.select("part", "text").mapInArrow(terms, "part long, term long, times long, units long").groupBy("term").agg(
+        F.count(F.lit(1)).alias("holders"), F.collect_set("part").alias("parts"),
+        F.sum("times").alias("times"), F.sum("units").alias("units"))
+
+
+def _find(docs: DataFrame, index: ItemIndex, keep_text: bool) -> DataFrame:
+    """``docs`` with the leaks of one index added to their ``items`` and ``overlap``."""
+    index = docs.sparkSession.sparkContext.broadcast(index)
 
     def search(batches):
         index_ = index.value
@@ -209,39 +243,49 @@ def _find(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
                         part = slice(edges[k], edges[k + 1])
                         row = rows[edges[k]]
                         found[row] = index_.leaks(places[part] - firsts[row], terms[part])
+                known = zip(batch.column("items").slice(first, last - first).to_pylist(),
+                            batch.column("overlap").slice(first, last - first).to_pylist())
+                items, overlap = [], []
+                for row, (before, most) in zip(found, known):
+                    items.append(sorted({*before, *(item for item, _ in row)}))
+                    overlap.append(max([most, *(share for _, share in row)]))
+                columns = [batch.column(name).slice(first, last - first) for name in kept]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, last - first),
-                     pa.array([[item for item, _ in row] for row in found], pa.list_(pa.int64())),
-                     pa.array([max((share for _, share in row), default=0.0) for row in found], pa.float64())],
-                    names=["doc_id", "items", "overlap"],
-                )
+                    [*columns, pa.array(items, pa.list_(pa.int64())), pa.array(overlap, pa.float64())],
+                    names=[*kept, "items", "overlap"])
 
-    return docs.mapInArrow(search, "doc_id long, items array<long>, overlap double")
+    kept = ["doc_id", "text"] if keep_text else ["doc_id"]
+    types = "doc_id long, text string" if keep_text else "doc_id long"
+    return docs.mapInArrow(search, f"{types}, items array<long>, overlap double")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which benchmark items (item_id, text) every training document repeats.
 
     Returns doc_id, contaminated, items (ids in order) and overlap (the largest
-    share of an item's word pairs found, 0 without a leak). An item's last
-    sentence is its answer, all before it the question; at least three quarters
-    of the word pairs of each must occur near the retrieved passage. Case and
-    punctuation don't matter. Items without text or id match nothing, repeated
-    items count once, and null or empty documents hold none. Documents are
-    searched against indexes of up to 100,000 items each, one after the other,
-    so a large benchmark costs more passes, not more memory.
+    share of an item's word pairs found, 0 without a leak), one row per row of
+    ``docs``. An item's last sentence is its answer, all before it the question;
+    at least three quarters of the word pairs of each must occur near the
+    retrieved passage. Case and punctuation don't matter. Items without text or
+    id match nothing, repeated items count once, and null or empty documents
+    hold none. A large benchmark is indexed in parts of about 100,000 items or
+    100 MB, with the term statistics of all items, and every document passes
+    through one index after the other; the result doesn't depend on the parts.
     """
     known = benchmark.where(F.col("item_id").isNotNull() & F.col("text").rlike("[\\p{L}\\p{N}]")).select(
         F.col("item_id").cast("long"), "text").distinct()
-    parts = max(1, -(-known.count() // INDEX_ITEMS))
-    docs = text.id_and_text(docs)
-    found = None
+    count, size = known.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    parts = max(1, -(-count // INDEX_ITEMS), -(-size // INDEX_BYTES))
+    known = known.withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(parts)))
+    use = _term_use(known).persist()
+    units, times = use.agg(F.coalesce(F.sum("units"), F.lit(0)), F.coalesce(F.sum("times"), F.lit(0))).first()
+    found = text.id_and_text(docs).select(
+        "doc_id", "text", F.array().cast("array<long>").alias("items"), F.lit(0.0).alias("overlap"))
     for part in range(parts):
-        items = known.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).collect()
-        one = _find(docs, sorted(map(tuple, items)))
-        found = one if found is None else found.unionByName(one)
-    if parts > 1:
-        found = found.groupBy("doc_id").agg(
-            F.array_sort(F.flatten(F.collect_list("items"))).alias("items"), F.max("overlap").alias("overlap"))
-    items = F.array_distinct("items")
-    return found.select("doc_id", (F.size("items") > 0).alias("contaminated"), items.alias("items"), "overlap")
+        terms = use.where(F.array_contains("parts", F.lit(part).cast("long"))).select("term", "holders").toPandas()
+        holders = dict(zip(terms["term"].to_numpy(np.int64).view(np.uint64).tolist(), terms["holders"].tolist()))
+        items = known.where(F.col("part") == part).select("item_id", "text").collect()
+        index = ItemIndex(sorted(map(tuple, items)), TermUse(holders, units, times / max(1, units)))
+        found = _find(found, index, keep_text=part < parts - 1)
+    use.unpersist()
+    return found.select("doc_id", (F.size("items") > 0).alias("contaminated"), "items", "overlap")
