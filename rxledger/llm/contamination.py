@@ -24,6 +24,7 @@ PASSAGE_WORDS = 64
 UNIT_WORDS = 32
 SCORE_SHARE = 0.5
 OVERLAP = 0.75
+ANSWER_PAIRS = 8
 K1, B = 1.2, 0.75
 POSTING_BLOCK = 32
 INDEX_ITEMS = 100_000
@@ -49,12 +50,16 @@ def word_pairs(value: str) -> np.ndarray:
 
 
 def question_and_answer(value: str) -> tuple[np.ndarray, np.ndarray]:
-    """Word pairs of an item's question and of its answer, the text's last sentence."""
+    """Word pairs of an item's question and of its answer, the text's last sentence.
+
+    An answer has at least eight pairs, the last of the question if need be, so
+    that one changed word leaves three quarters of them.
+    """
     pairs = word_pairs(value)
     cut = None
     for cut in _LAST_SENTENCE.finditer(value):
         pass
-    answer = min(len(word_hashes(value[cut.end() :])) if cut else 0, len(pairs))
+    answer = min(max(len(word_hashes(value[cut.end() :])), ANSWER_PAIRS) if cut else 0, len(pairs))
     return pairs[: len(pairs) - answer], pairs[len(pairs) - answer :]
 
 
