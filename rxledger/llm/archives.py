@@ -2,15 +2,16 @@
 
 Pages are written as archives by Spark's text writer, whose line separator is
 the blank lines that end every record. Reading back gives each archive's
-captures as a locally sorted run. The runs are cut at common key bounds, and
-the pieces of one key range are merged by a loser tree, so that the index is
-ordered by URL key and capture time over all archives.
+captures as a locally sorted run. Spark partitions the captures by key range,
+and a loser tree merges the pieces of the runs in each range, so that the index
+is ordered by URL key and capture time over all archives.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -21,7 +22,8 @@ from rxledger.llm.tables import stored
 
 REVISIT_BYTES = 100
 ARCHIVE_RECORDS = 1000
-RANGE_ENTRIES = 20_000
+RANGE_ENTRIES = 50_000
+BATCH_ENTRIES = 10_000
 
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _ENTRY = (
@@ -29,6 +31,8 @@ _ENTRY = (
     "record_type string, refers_to long, archive string, record_offset long, record_bytes long"
 )
 _FIELDS = [field.split()[0] for field in _ENTRY.split(", ")]
+_ARROW_TYPES = {"string": pa.string(), "long": pa.int64()}
+_ARROW_FIELDS = [(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, _ENTRY.split(", "))]
 
 
 def write_archives(pages: DataFrame, path: str, records: int = ARCHIVE_RECORDS) -> None:
@@ -130,9 +134,7 @@ def read_runs(spark: SparkSession, path: str) -> DataFrame:
                 rows = [dict(zip(_FIELDS, entry)) for entry in entries]
                 yield pa.RecordBatch.from_pylist([{"run": name.as_py(), "entries": rows}], schema=run_schema)
 
-    kinds = {"string": pa.string(), "long": pa.int64()}
-    entry = pa.struct([(name, kinds[kind]) for name, kind in map(str.split, _ENTRY.split(", "))])
-    run_schema = pa.schema([("run", pa.string()), ("entries", pa.list_(entry))])
+    run_schema = pa.schema([("run", pa.string()), ("entries", pa.list_(pa.struct(_ARROW_FIELDS)))])
     struct = _ENTRY.replace(" string", ": string").replace(" long", ": long")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
     return files.mapInArrow(index, f"run string, entries array<struct<{struct}>>")
@@ -179,56 +181,33 @@ def capture_history(runs: DataFrame, range_entries: int = RANGE_ENTRIES) -> Data
     """Merge sorted runs (run, entries) to one index ordered by URL key, time and page_id.
 
     Returns the entries with key_range and place, which number them in order.
-    Bounds come from a sample of about fifty keys per range, and each range
-    holds about ``range_entries`` captures; captures of one URL are divided by
-    time and page_id, so a URL captured very often fills several ranges.
+    Each range holds about ``range_entries`` captures, which one task merges in
+    memory. Captures of one URL are divided by time, page_id and run, so a URL
+    captured very often fills several ranges.
     """
     total = runs.agg(F.sum(F.size("entries"))).first()[0] or 0
-    ranges = -(-total // range_entries)
-    bounds = []
-    if ranges > 1:
-        keys = runs.select(F.explode("entries").alias("e")).select("e.url_key", "e.captured_at", "e.page_id")
-        sampled = sorted(map(_order, keys.sample(min(1.0, 50 * ranges / total), seed=7).collect()))
-        bounds = [sampled[len(sampled) * k // ranges] for k in range(1, ranges)] if sampled else []
-
-    def cut(entries: list[dict]) -> Iterator[tuple[int, int, int]]:
-        begin = 0
-        for number in range(len(bounds) + 1):
-            low, high = begin, len(entries)
-            while number < len(bounds) and low < high:
-                middle = (low + high) // 2
-                if _order(tuple(entries[middle][name] for name in _FIELDS[:3])) < bounds[number]:
-                    low = middle + 1
-                else:
-                    high = middle
-            if high > begin:
-                yield number, begin, high
-            begin = high
-
-    def deal(batches):
+    captures = runs.select("run", F.posexplode("entries").alias("run_place", "entry")).select("run", "run_place", "entry.*")
+    ranges = captures.repartitionByRange(
+        max(1, -(-total // range_entries)), "url_key", "captured_at", F.col("page_id").asc_nulls_first(), "run"
+    ).sortWithinPartitions("run", "run_place").withColumn("key_range", F.spark_partition_id())
+
+    def merge(batches):
+        pieces, number = {}, 0
         for batch in batches:
-            for run, entries in zip(batch.column("run"), batch.column("entries")):
-                rows = entries.as_py() or []
-                pieces = [{"key_range": n, "run": run.as_py(), "entries": rows[a:b]} for n, a, b in cut(rows)]
-                if pieces:
-                    yield pa.RecordBatch.from_pylist(
-                        pieces, schema=pa.schema([("key_range", pa.int32()), *batch.schema])
-                    )
-
-    def merge(key, table):
-        pieces = [[tuple(e.values()) for e in piece] for piece in table.column("entries").to_pylist()]
-        columns = list(zip(*merge_runs(pieces)))
-        schema = table.schema.field("entries").type.value_type
-        arrays = [pa.array(values, field.type) for values, field in zip(columns, schema)]
-        size = len(columns[0])
-        return pa.Table.from_arrays(
-            [pa.array([key[0].as_py()] * size, pa.int32()), pa.array(range(size), pa.int32()), *arrays],
-            names=["key_range", "place", *_FIELDS],
-        )
-
-    kind = runs.schema["entries"].dataType.simpleString()
-    dealt = runs.mapInArrow(deal, f"key_range int, run string, entries {kind}")
-    return dealt.groupBy("key_range").applyInArrow(merge, f"key_range int, place int, {_ENTRY}")
+            entries = zip(*[batch.column(name).to_pylist() for name in _FIELDS])
+            for run, entry in zip(batch.column("run").to_pylist(), entries):
+                pieces.setdefault(run, []).append(entry)
+            if len(batch):
+                number = batch.column("key_range")[0].as_py()
+        merged, place = merge_runs(list(pieces.values())), 0
+        while rows := list(islice(merged, BATCH_ENTRIES)):
+            columns = [pa.array(values, kind) for values, (_, kind) in zip(zip(*rows), _ARROW_FIELDS)]
+            places = pa.array(range(place, place + len(rows)), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([number] * len(rows), pa.int32()), places, *columns], names=["key_range", "place", *_FIELDS])
+            place += len(rows)
+
+    return ranges.mapInArrow(merge, f"key_range int, place int, {_ENTRY}")
 
 
 def archive_round_trip(pages: DataFrame, path: str) -> DataFrame:
