@@ -24,6 +24,7 @@ REVISIT_BYTES = 100
 ARCHIVE_RECORDS = 1000
 RANGE_ENTRIES = 50_000
 BATCH_ENTRIES = 10_000
+BROADCAST_DIGESTS = 500_000
 
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _ENTRY = (
@@ -40,9 +41,10 @@ def write_archives(pages: DataFrame, path: str, records: int = ARCHIVE_RECORDS)
 
     The payload is the html in UTF-8, empty for null. Among equal payloads of
     at least 100 bytes the one with the smallest page_id is a response, and the
-    others are revisits that refer to it and carry no payload. Payloads move
-    once, to meet the few digests that occur repeatedly; skewed digests are
-    split by adaptive execution.
+    others are revisits that refer to it and carry no payload. The digests that
+    occur repeatedly are sent to the payloads if there are at most half a
+    million, about 50 MB. Otherwise payloads move once to meet them; skewed
+    digests are split by adaptive execution.
     """
     seconds = F.unix_seconds(F.coalesce("captured_at", F.timestamp_seconds(F.lit(0))))
     clock = F.pmod(seconds, F.lit(86400))
@@ -59,6 +61,9 @@ def write_archives(pages: DataFrame, path: str, records: int = ARCHIVE_RECORDS)
         pages.where((F.octet_length("html") >= REVISIT_BYTES) & F.col("page_id").isNotNull())
         .groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
+    repeated = stored(repeated, "repeated-payloads")
+    if repeated.count() <= BROADCAST_DIGESTS:
+        repeated = F.broadcast(repeated)
     revisit = F.col("first_id").isNotNull() & (F.col("first_id") != F.col("page_id"))
     end = "\r\n"
     content = F.when(revisit, F.lit(_HTTP)).otherwise(F.concat(F.lit(_HTTP), "html"))
