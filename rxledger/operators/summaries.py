@@ -232,8 +232,8 @@ def cost_per_claim_outliers(clean: DataFrame, min_prescribers: int = 10, z_limit
 
 def cost_percentiles_by_specialty(clean: DataFrame) -> DataFrame:
     """Median and 90th percentile of cost per claim across claim rows, per
-    specialty, exact and interpolated; computed from global sort positions so a
-    large specialty is spread over many tasks."""
+    specialty, exact and interpolated; only the rows near the two percentiles
+    are sorted, so a large specialty is never sorted whole."""
     amount = money("total_drug_cost")
     values = clean.where((F.col("trx_cnt") > 0) & amount.isNotNull()).select(
         "presc_spclt", (amount.cast("double") / F.col("trx_cnt")).alias("cpc")
