@@ -50,13 +50,6 @@ def bernoulli_flag(df: DataFrame, fraction: float, seed: int, name: str) -> Data
     return df.withColumn(name, draw < F.lit(int(fraction * (1 << 32))))
 
 
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``. Applied to
-    every row alike, this is the same fraction within every stratum; the same
-    seed on the same input and plan gives the same rows."""
-    return df.where(F.rand(seed) < F.lit(fraction))
-
-
 def claim_count_regression(claims: DataFrame) -> DataFrame:
     """Ordinary least squares of claim count on days of supply and cost, from
     one scan of staged ``claims``.

@@ -78,9 +78,9 @@ def test_neighbors_across_blocks(spark):
                             neighbors.SIMILAR_PRESCRIBERS_SQL)
 
 
-def test_bernoulli_fraction_bounds(spark):
-    df = spark.range(20000)
-    kept = estimates.bernoulli_sample(df, 0.1, 7).count()
+def test_bernoulli_fraction_bounds(spark, scratch):
+    spark.range(20000).write.parquet(f"{scratch}/rows")
+    kept = estimates.bernoulli_flag(spark.read.parquet(f"{scratch}/rows"), 0.1, 7, "kept").where("kept").count()
     assert abs(kept - 2000) < 4 * math.sqrt(20000 * 0.09)
 
 
