@@ -214,10 +214,23 @@ def test_one_shared_text_leaves_other_texts_alone(spark):
         "*", "'a' AS text_key", "'b' AS removed_words", "'c' AS generalised_words", "'d' AS key", "'e' AS doc", "'f' AS term", "'g' AS spans")
     found = {row.doc_id: row for row in disclosure.find_disclosures(docs).collect()}
     assert [span["value"] for span in found[1].spans] == ["q.b@c.de", "ask", "quimbolt"]
-    assert found[2].spans == found[3].spans == []
+    assert [[(span["kind"], span["value"]) for span in found[i].spans] for i in (2, 3)] == [
+        [("generalise", "quimbolt")], [("generalise", "ask")]]
     assert tuple(found[2])[2:8] == (2, "a", "b", "c", "d", "e")
 
 
+def test_words_of_one_private_text_are_marked_in_all_texts(spark, monkeypatch):
+    # Names and addresses are made up for this test.
+    rows = [(1, "Quimbolt writes from q.b@c.de"), (2, "here is Quimbolt"), (3, "here is nobody")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = {1: ["q.b@c.de", "from", "writes", "quimbolt"], 2: ["quimbolt"], 3: []}
+    for limit in (disclosure.BROADCAST_TERMS, 0):  # also with words that are shuffled to the terms
+        monkeypatch.setattr(disclosure, "BROADCAST_TERMS", limit)
+        found = disclosure.find_disclosures(docs).collect()
+        assert {row.doc_id: sorted(span["value"] for span in row.spans) for row in found} == {
+            i: sorted(values) for i, values in expected.items()}
+
+
 def test_places_of_very_many_words(spark):
     # Made-up text: every word stands only here, beside the address.
     text = " ".join("w" + "".join("abcdefghij"[int(c)] for c in str(i)) for i in range(100, 60_000)) + " x@y.de"
