@@ -48,7 +48,12 @@ def test_personal_data(spark, texts):
     docs = documents(spark, [*texts, f"{texts[0]} a.b@c.example"])
     found = {row.doc_id: row for row in stages.remove_personal_data(spark, docs, "").collect()}
     assert found[40].text.endswith(" [email]") and found[40].n_chars == len(found[40].text)
-    assert [found[i].text for i in range(1, 40)] == texts[1:] and found[1].rejected_id == "clash"
+    # Text 0 stands beside the address, so its words of three letters or more give it away if fewer than four texts hold them.
+    holders = lambda word: sum(word in text.split() for text in [*texts, texts[0]])
+    telling = {word for word in texts[0].split() if len(word) > 2 and holders(word) < 4}
+    expected = [" ".join("[word]" if word in telling else word for word in text.split()) for text in texts]
+    assert expected[1:] != texts[1:]
+    assert [found[i].text for i in range(40)] == expected and found[1].rejected_id == "clash"
 
 
 def test_token_ids(spark, texts):
