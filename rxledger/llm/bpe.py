@@ -13,13 +13,16 @@ import hashlib
 import json
 import os
 import re
+from array import array
+from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rxledger.llm import text
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 LONG_WORD = 400
 
 _NO_PAIR = 1 << 62
@@ -52,11 +55,34 @@ def merge_ranks(parts: list[int], pairs: dict[int, int]) -> list[int]:
     return parts
 
 
-class WordEncoder(dict):
-    """Maps a run of non-space characters to (token count, ids joined by spaces).
+class Remembered(dict):
+    """Results of ``find`` for the keys asked for lately.
 
-    Splitting into words and normalising follow the vocabulary file. Results
-    are kept for up to ``CACHED_WORDS`` runs, then the memory is cleared.
+    After ``CACHED_WORDS`` new keys the older half of the memory goes, so a key
+    stays as long as it comes up now and then. Long keys are not kept.
+    """
+
+    def __init__(self, find):
+        self.find, self.older = find, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.find(key)
+        if len(key) <= LONG_WORD:
+            if len(self) >= CACHED_WORDS:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+
+class WordEncoder:
+    """Encodes whole texts to token ids.
+
+    Splitting into words and normalising follow the vocabulary file. The ids of
+    recent runs of non-space characters, and of the words in them, are
+    remembered as packed 32-bit integers.
     """
 
     def __init__(self, vocabulary: str):
@@ -73,53 +99,43 @@ class WordEncoder(dict):
         special = {token.content: i for i, token in self.library.get_added_tokens_decoder().items()}
         self.special = special
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self.pieces: dict[str, list[int]] = {}
-
-    def _piece(self, piece: str) -> list[int]:
-        known = self.pieces.get(piece)
-        if known is None:
-            if len(piece) > LONG_WORD:  # a scan per merge would grow with the square of the length
-                known = [token.id for token in self.library.model.tokenize(piece)]
-            else:
-                symbols = [*piece[:-1], piece[-1] + self.suffix]
-                known = merge_ranks([self.ids[s] for s in symbols], self.pairs)
-            if len(self.pieces) >= CACHED_WORDS:
-                self.pieces.clear()
-            self.pieces[piece] = known
-        return known
-
-    def _ids(self, chunk: str) -> list[int]:
+        self.numbers = {i: str(i) for i in self.names}
+        self.pieces, self.chunks = Remembered(self._piece), Remembered(self._chunk)
+
+    def _piece(self, piece: str) -> bytes:
+        if len(piece) > LONG_WORD:  # a scan per merge would grow with the square of the length
+            return array("i", [token.id for token in self.library.model.tokenize(piece)]).tobytes()
+        symbols = [*piece[:-1], piece[-1] + self.suffix]
+        return array("i", merge_ranks([self.ids[s] for s in symbols], self.pairs)).tobytes()
+
+    def _ids(self, chunk: str) -> bytes:
         if chunk.isascii() and chunk.isprintable():
             pieces = _PLAIN_PIECES.findall(chunk.lower())
         else:
             chunk = self.library.normalizer.normalize_str(chunk)
             pieces = [piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(chunk)]
-        return [i for piece in pieces for i in self._piece(piece)]
+        return b"".join([self.pieces[piece] for piece in pieces])
 
-    def __missing__(self, chunk: str) -> tuple[int, str]:
+    def _chunk(self, chunk: str) -> bytes:
         ids = []
         for part in self.special_pattern.split(chunk) if self.special_pattern and "<" in chunk else [chunk]:
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(array("i", [self.special[part]]).tobytes())
             elif part:
-                ids.extend(self._ids(part))
-        value = (len(ids), " ".join(map(str, ids)))
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        if len(chunk) <= LONG_WORD:
-            self[chunk] = value
-        return value
+                ids.append(self._ids(part))
+        return b"".join(ids)
 
-    def encode(self, value: str) -> tuple[int, str]:
-        """Token count and ids, joined by spaces, of a whole text."""
+    def encode(self, value: str) -> tuple[array, str]:
+        """Token ids of a whole text, and the same joined by spaces."""
         if any(c in value for c in _NOT_SPACES):
             chunks = _CHUNK.findall(value)
         else:
             chunks = value.split()
-        found = [self[chunk] for chunk in chunks]
-        return sum([x[0] for x in found]), " ".join([x[1] for x in found if x[0]])
+        known = self.chunks
+        ids = array("i", b"".join([known[chunk] for chunk in chunks]))
+        return ids, " ".join([self.numbers[i] for i in ids])
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of token ids: their tokens joined by spaces."""
         return " ".join([self.names[i] for i in ids])
 
@@ -166,19 +182,23 @@ def encode_and_decode(docs: DataFrame, vocabulary_file: str | None = None, also:
         words = encoder(vocabulary.value)
         for batch in batches:
             for first, last, *_ in text.blocks(batch.column("text")):
-                rows = [words.encode(value) for value in batch.column("text").slice(first, last - first).to_pylist()]
-                ids = [list(map(int, row[1].split())) for row in rows]
-                decoded = [words.decode(row) for row in ids]
+                rows, digests, decoded = [], [], []
+                for value in batch.column("text").slice(first, last - first).to_pylist():
+                    ids, numbers = words.encode(value)
+                    value = words.decode(ids)
+                    rows.append(ids)
+                    digests.append([hashlib.sha256(x.encode()).hexdigest() for x in (numbers, value)])
+                    decoded.append(value if "decoded" in also else None)
+                ends = np.cumsum([0, *map(len, rows)])
                 columns = {
                     "doc_id": batch.column("doc_id").slice(first, last - first),
-                    "n_tokens": pa.array([row[0] for row in rows], pa.int64()),
-                    "ids_sha256": pa.array([hashlib.sha256(row[1].encode()).hexdigest() for row in rows], pa.string()),
-                    "decoded_sha256": pa.array(
-                        [hashlib.sha256(value.encode()).hexdigest() for value in decoded], pa.string()
-                    ),
+                    "n_tokens": pa.array(np.diff(ends), pa.int64()),
+                    "ids_sha256": pa.array([x[0] for x in digests], pa.string()),
+                    "decoded_sha256": pa.array([x[1] for x in digests], pa.string()),
                 }
                 if "ids" in also:
-                    columns["ids"] = pa.array(ids, pa.list_(pa.int32()))
+                    ids = np.frombuffer(b"".join(rows), np.int32)
+                    columns["ids"] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
                 if "decoded" in also:
                     columns["decoded"] = pa.array(decoded, pa.string())
                 yield pa.RecordBatch.from_pydict(columns)

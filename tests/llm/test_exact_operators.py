@@ -146,6 +146,16 @@ def test_encoder_on_random_characters():
         assert encoder.encode(text)[1] == " ".join(map(str, library.encode(text, add_special_tokens=False).ids))
 
 
+def test_encoder_forgets_only_words_that_stay_away(monkeypatch):
+    found = []
+    monkeypatch.setattr(bpe, "CACHED_WORDS", 10)
+    known = bpe.Remembered(lambda key: found.append(key) or key.encode())
+    for i in range(200):
+        assert known["often"] == b"often" and known[f"once{i}"] == f"once{i}".encode()
+        assert len(known) + len(known.older) <= 20
+    assert found.count("often") == 1 and len(found) == 201
+
+
 def test_entity_spans_match_the_plain_patterns(spark):
     plain = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
