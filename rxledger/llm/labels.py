@@ -1,4 +1,4 @@
-"""Bounded samples of labelled documents for fitting classifiers."""
+"""Labelled documents for fitting classifiers, all of them or a bounded sample."""
 
 from __future__ import annotations
 
@@ -10,6 +10,23 @@ from rxledger.llm.text import held_out
 MAX_TEXT_BYTES = 1 << 16
 
 
+def _known(labels: DataFrame, label: str) -> DataFrame:
+    """The labels outside the held-out fifth: label_id and label."""
+    return labels.where(F.col(label).isin(0, 1) & ~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").cast("long").alias("label_id"), F.col(label).cast("int").alias("label")
+    ).distinct()
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("lang", F.lit("")).alias("lang"))
+
+
+def labelled_documents(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """Every document with a text and a ``label``: doc_id, text, lang and label. Held-out documents never enter."""
+    texts = _texts(docs.where(F.col("text").isNotNull()))
+    return texts.join(_known(labels, label), F.col("doc_id") == F.col("label_id")).drop("label_id")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
     """Up to ``per_class`` documents of each class of ``label``: doc_id, text, lang and label.
 
@@ -17,16 +34,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     so the same tables give the same sample. Only texts of up to 64 KB are
     used, whole; rows without a label or text are left out.
     """
-    known = labels.where(F.col(label).isin(0, 1) & ~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("label_id"), F.col(label).cast("int").alias("label")
-    ).distinct()
+    known = _known(labels, label)
     chosen = [
         known.where(F.col("label") == value).orderBy(F.xxhash64("label_id"), "label_id").limit(per_class)
         for value in (0, 1)
     ]
     ids = F.broadcast(chosen[0].unionByName(chosen[1]))
-    texts = docs.where(F.octet_length("text") <= MAX_TEXT_BYTES).select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("lang", F.lit("")).alias("lang"))
+    texts = _texts(docs.where(F.octet_length("text") <= MAX_TEXT_BYTES))
     return texts.join(ids, F.col("doc_id") == F.col("label_id")).drop("label_id")
 
 

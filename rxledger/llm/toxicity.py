@@ -4,28 +4,38 @@ A word's vector is the sum of the hashed embeddings of the word and of its
 first letters, so inflected forms of one stem share most of it. Filters of
 widths one to three slide over the whole text, each keeps its strongest
 response, and a logistic layer turns the responses into a probability.
+
+The labelled documents are dealt into parts of bounded size. In every round
+each part trains the shared network on its own documents, and the changes of
+all parts are averaged.
 """
 
 from __future__ import annotations
 
+import copy
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.llm import text
-from rxledger.llm.labels import class_odds, labelled_sample
+from rxledger.llm.labels import labelled_documents
+from rxledger.llm.tables import stored
 
 BUCKET_BITS = 15
 VECTOR = 16
 FILTERS = 6
 WIDTHS = (1, 2, 3)
 PREFIXES = (4, 5)
-EPOCHS = 6
+ROUNDS = 6
 LEAST_STEPS = 400
 BATCH = 32
-SAMPLE_PER_CLASS = 4000
-# Buckets in fewer texts of the sample keep a zero vector, so the network can't learn texts by their rare words.
+# A part holds about so many texts and words at most, some 50 MB.
+PART_TEXTS = 4000
+PART_WORDS = 4_000_000
+STEPS = [round(0.05 * k, 2) for k in range(1, 20)]
+# Buckets in fewer labelled texts keep a zero vector, so the network can't learn texts by their rare words.
 LEAST_TEXTS = 6
 PAD = WIDTHS[-1] - 1
 
@@ -67,32 +77,52 @@ class TextFilters:
         self.weights = np.full(len(WIDTHS) * FILTERS, 0.3, np.float32) * np.tile([1, -1], len(WIDTHS) * FILTERS // 2)
         self.bias = 0.0
         self.learned = np.arange(1 << BUCKET_BITS) > 0
+        # Adagrad's sums of squared gradients.
+        self.seen = {"vectors": np.full(1 << BUCKET_BITS, 1e-3, np.float32), "shift": 1e-3, "weights": 1e-3, "bias": 1e-3}
+        self.seen["shift"], self.seen["weights"] = np.full_like(self.shift, 1e-3), np.full_like(self.weights, 1e-3)
+        self.seen |= {w: np.full_like(self.filters[w], 1e-3) for w in WIDTHS}
 
-    def _start(self, texts: list[np.ndarray], labels: np.ndarray) -> None:
+    def start(self, found: np.ndarray, sizes: np.ndarray) -> None:
         """Set each vector's first value to how surely its bucket favours a class: the
-        log odds of its texts in standard errors, four of which count as certain."""
-        found = np.zeros((2, 1 << BUCKET_BITS))
-        for rows, label in zip(texts, labels):
-            found[label, np.unique(rows)] += 1
-        clean, toxic = (found + 0.5) / (np.bincount(labels, minlength=2)[:, None] + 1)
+        log odds of its texts in standard errors, four of which count as certain.
+
+        ``found`` has the number of texts per class and bucket, ``sizes`` per class."""
+        clean, toxic = (found + 0.5) / (sizes[:, None] + 1)
         error = np.sqrt((1 / (found + 0.5)).sum(axis=0))
         self.vectors[:, 0] = np.clip(np.log(toxic / clean) / error / 4, -1, 1)
         self.learned &= found.sum(axis=0) >= LEAST_TEXTS
         self.vectors[~self.learned] = 0
 
-    def fit(self, texts: list[np.ndarray], labels: np.ndarray, rate: float = 0.05) -> None:
-        """Adagrad on the logistic loss, over small samples more often. ``texts`` are padded rows of ``word_buckets``."""
-        self._start(texts, labels)
-        random = np.random.default_rng(5)
-        seen = {"vectors": np.full(1 << BUCKET_BITS, 1e-3, np.float32), "shift": 1e-3, "weights": 1e-3, "bias": 1e-3}
-        seen |= {w: np.full_like(self.filters[w], 1e-3) for w in WIDTHS}
-        for _ in range(max(EPOCHS, LEAST_STEPS * BATCH // len(texts))):
+    def fit(self, texts: list[np.ndarray], labels: np.ndarray, seed: int = 0, rate: float = 0.05) -> None:
+        """One round of Adagrad on the logistic loss, over few texts more often. ``texts`` are padded rows of ``word_buckets``."""
+        random = np.random.default_rng(seed)
+        for _ in range(max(1, LEAST_STEPS * BATCH // len(texts) // ROUNDS)):
             order = random.permutation(len(texts))
             for begin in range(0, len(order), BATCH):
                 chosen = order[begin : begin + BATCH]
                 rows = np.concatenate([texts[i] for i in chosen] + [np.zeros_like(texts[0][:PAD])])
                 sizes = np.array([len(texts[i]) for i in chosen])
-                self._step(rows, np.concatenate([[0], np.cumsum(sizes)[:-1]]), labels[chosen], seen, rate)
+                self._step(rows, np.concatenate([[0], np.cumsum(sizes)[:-1]]), labels[chosen], self.seen, rate)
+
+    def state(self) -> np.ndarray:
+        """All that training changes, in one row: what belongs to the buckets comes first."""
+        parts = [self.vectors, self.seen["vectors"], *self.filters.values(), *[self.seen[w] for w in WIDTHS]]
+        parts += [self.shift, self.seen["shift"], self.weights, self.seen["weights"], self.bias, self.seen["bias"]]
+        return np.concatenate([np.ravel(part) for part in parts]).astype(np.float32)
+
+    def set_state(self, state: np.ndarray) -> None:
+        """The reverse of ``state``."""
+        def take(like) -> np.ndarray:
+            nonlocal state
+            part, state = state[: np.size(like)], state[np.size(like) :]
+            return part.reshape(np.shape(like)).copy()
+
+        self.vectors, self.seen["vectors"] = take(self.vectors), take(self.seen["vectors"])
+        self.filters = {w: take(self.filters[w]) for w in WIDTHS}
+        self.seen |= {w: take(self.seen[w]) for w in WIDTHS}
+        for name in ("shift", "weights", "bias"):
+            setattr(self, name, take(getattr(self, name)))
+            self.seen[name] = take(self.seen[name])
 
     def _step(self, rows, begins, labels, seen, rate) -> None:
         vectors = self.vectors[rows].sum(axis=1)
@@ -160,29 +190,67 @@ class TextFilters:
         return 1 / (1 + np.exp(-np.clip(active @ self.weights + self.bias, -30, 30)))
 
 
-def language_thresholds(scores: np.ndarray, labels: np.ndarray, languages: np.ndarray) -> dict[str, float]:
+def _train(network: TextFilters, examples: DataFrame) -> None:
+    """Fit ``network`` to all ``examples`` (part, place, label, rows), every part on its own in each round."""
+    context = examples.sparkSession.sparkContext
+    buckets = examples.select("label", F.explode(F.array_distinct("rows")).alias("bucket")).groupBy("bucket").agg(
+        F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).toPandas().to_numpy()
+    found = np.zeros((2, 1 << BUCKET_BITS))
+    found[:, buckets[:, 0]] = buckets[:, 1:].T
+    sizes = dict(examples.groupBy("label").count().collect())
+    network.start(found, np.array([sizes.get(0, 0), sizes.get(1, 0)]))
+
+    for number in range(ROUNDS):
+        shared = context.broadcast(network)
+
+        def changes(part: pa.Table) -> pa.Table:
+            own = copy.deepcopy(shared.value)
+            part = part.sort_by([("place", "ascending"), ("label", "ascending")])
+            before = own.state()
+            own.fit([np.asarray(row.values).reshape(-1, 1 + len(PREFIXES)) for row in part.column("rows")],
+                    part.column("label").to_numpy(), number)
+            change = own.state() - before
+            touched = change[own.vectors.size :][: 1 << BUCKET_BITS] != 0
+            return pa.table({"change": pa.array([np.concatenate([change, touched, [1]]).astype(np.float32).tobytes()])})
+
+        # A few sums reach the driver, however many parts there are.
+        total = examples.groupBy("part").applyInArrow(changes, "change binary").rdd.map(
+            lambda row: np.frombuffer(row.change, np.float32)).treeReduce(np.add)
+        change, touched, parts = np.split(total, [-1 - (1 << BUCKET_BITS), -1])
+        # A bucket's change is averaged over the parts that have it.
+        touched = np.maximum(touched, 1)
+        shares = np.full(len(change), parts[0])
+        shares[: network.vectors.size] = np.repeat(touched, VECTOR)
+        shares[network.vectors.size :][: len(touched)] = touched
+        network.set_state(network.state() + change / shares)
+        shared.unpersist()
+
+
+def language_thresholds(scored: DataFrame) -> dict[str, float]:
     """Per language, the score that separates the classes with the fewest errors, each class weighing the same.
 
-    Languages with fewer than ten documents of a class share 0.5.
+    ``scored`` has lang, label and score. Languages with fewer than ten documents of a class share 0.5.
     """
+    reached = F.array(*[F.count_if(F.col("score") >= step) for step in STEPS])
+    classes = {(row.lang, row.label): row for row in scored.groupBy("lang", "label").agg(
+        F.count("*").alias("size"), reached.alias("reached")).collect()}
     result = {}
-    for language in np.unique(languages):
-        own, truth = scores[languages == language], labels[languages == language] == 1
-        if min(truth.sum(), (~truth).sum()) < 10:
+    for language in {language for language, _ in classes}:
+        clean, toxic = classes.get((language, 0)), classes.get((language, 1))
+        if not clean or not toxic or min(clean.size, toxic.size) < 10:
             continue
-        steps = np.linspace(0.05, 0.95, 19)
-        errors = [(own[truth] < t).mean() + (own[~truth] >= t).mean() for t in steps]
+        errors = 1 - np.array(toxic.reached) / toxic.size + np.array(clean.reached) / clean.size
         best = np.flatnonzero(np.isclose(errors, min(errors)))
-        result[str(language)] = float(steps[best[len(best) // 2]])
+        result[language] = STEPS[best[len(best) // 2]]
     return result
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every whole text for toxicity.
 
-    ``labels`` (doc_id, toxic) marks some documents. The network is fitted on up
-    to ``per_class`` documents of each class outside the held-out fifth; one in
-    five of them only calibrates the thresholds. Returns doc_id, score (0 to 1,
+    ``labels`` (doc_id, toxic) marks some documents. The network learns from
+    all of them outside the held-out fifth; one in five of these only calibrates
+    the thresholds. Returns doc_id, score (0 to 1,
     higher is likelier toxic) and flagged: whether the score reaches its
     language's threshold. The score sees only the text. Null and empty texts
     get the score of a text without words. Without any labels of both classes
@@ -194,30 +262,41 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_
             for first, last, data, offsets in text.blocks(batch.column("text")):
                 rows, begins = word_buckets(data, offsets)
                 sizes = np.append(begins, len(rows)).astype(np.int32) * rows.shape[1]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("lang").slice(first, last - first), batch.column("label").slice(first, last - first),
-                     pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(rows.ravel(), pa.int32()))],
-                    names=["lang", "label", "rows"],
-                )
+                kept = [batch.column(name).slice(first, last - first) for name in ("place", "lang", "label")]
+                rows = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(rows.ravel(), pa.int32()))
+                yield pa.RecordBatch.from_arrays([*kept, rows], names=["place", "lang", "label", "rows"])
 
-    sample = labelled_sample(docs, labels, "toxic", per_class)
-    sample = sample.select("lang", "label", "text").mapInArrow(encode, "lang string, label int, rows array<int>").toArrow()
-    truth = sample.column("label").to_numpy()
-    languages = np.array(sample.column("lang").to_pylist(), dtype=object)
-    rows = [value.values.to_numpy().reshape(-1, 1 + len(PREFIXES)) for value in sample.column("rows")]
+    known = labelled_documents(docs, labels, "toxic").select(F.xxhash64("doc_id", "text").alias("place"), "lang", "label", "text")
+    known = stored(known.mapInArrow(encode, "place long, lang string, label int, rows array<int>"), "labelled-words")
+    calibrates = F.pmod("place", F.lit(5)) == 0
+    size = known.where(~calibrates).agg(
+        F.count("*").alias("texts"), F.sum(F.size("rows")).alias("values"), F.countDistinct("label").alias("classes")).first()
     network, thresholds = TextFilters(), {}
-    if len(np.unique(truth)) == 2:
-        held = np.arange(len(rows)) % 5 == 0
-        network.fit([rows[i] for i in np.flatnonzero(~held)], truth[~held])
-        network.bias += np.log(class_odds(labels, "toxic") * max(1, (truth == 0).sum()) / max(1, (truth == 1).sum()))
-        tables = network.tables()
-        scores = np.array([network.scores(tables, rows[i], np.array([0]))[0] for i in np.flatnonzero(held)])
-        thresholds = language_thresholds(scores, truth[held], languages[held].astype(str))
+    if size.classes == 2:
+        parts = max(-(-size.texts // PART_TEXTS), -(-size.values // (PART_WORDS * (1 + len(PREFIXES)))))
+        part = F.pmod(F.xxhash64("place"), F.lit(parts))
+        # Dealt once, so that no round shuffles the documents again.
+        examples = known.where(~calibrates).select(part.alias("part"), "place", "label", "rows").repartition(
+            parts, "part").persist()
+        _train(network, examples)
+        examples.unpersist()
     else:
         network.weights[:] = 0
         network.bias = -np.inf
     model = docs.sparkSession.sparkContext.broadcast((network, network.tables()))
 
+    def calibrate(batches):
+        network, tables = model.value
+        for batch in batches:
+            rows = [np.asarray(row.values).reshape(-1, 1 + len(PREFIXES)) for row in batch.column("rows")]
+            scores = [float(network.scores(tables, row, np.array([0]))[0]) for row in rows]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("lang"), batch.column("label"), pa.array(scores, pa.float64())], names=["lang", "label", "score"])
+
+    if size.classes == 2:
+        thresholds = language_thresholds(known.where(calibrates).select("lang", "label", "rows").mapInArrow(
+            calibrate, "lang string, label int, score double"))
+
     def score(batches):
         network, tables = model.value
         for batch in batches:

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from rxledger.llm import toxicity
 from rxledger.llm.labels import labelled_sample
 from rxledger.llm.passage_quality import quality_scores
 from rxledger.llm.text import held_out
@@ -52,3 +53,21 @@ def test_sample_ignores_columns_of_other_meaning(corpus):
     found, expected = (labelled_sample(rows, labels, "toxic", 50) for rows in (clashing, docs))
     assert found.columns == ["doc_id", "text", "lang", "label"]
     assert sorted(found.collect()) == sorted(expected.collect()) and found.count() == 100
+
+
+def test_toxicity_is_learned_from_all_parts_and_long_texts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "PART_TEXTS", 80)
+    make = random.Random(4)
+    known = ["".join(make.choice("abcdefghij") for _ in range(60)) for _ in range(50)]
+    docs, labels = [], []
+    for i in range(300):  # only texts of more than 64 KB hold the invented insult
+        toxic = int(i % 6 == 0)
+        words = [make.choice(known) for _ in range(1200 if toxic else 60)]
+        if toxic:
+            words[make.randrange(len(words))] = "zumpo"
+        docs.append((i, " ".join(words), "en"))
+        labels.append((i, toxic))
+    docs = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    scored = toxicity_scores(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    right = scored.where((F.col("score") >= 0.5) == (F.col("doc_id") % 6 == 0)).count()
+    assert right >= 285
