@@ -13,6 +13,7 @@ all parts are averaged.
 from __future__ import annotations
 
 import copy
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.llm import text
-from rxledger.llm.labels import labelled_documents
+from rxledger.llm.labels import labelled_parts
 from rxledger.llm.tables import stored
 
 BUCKET_BITS = 15
@@ -31,9 +32,9 @@ PREFIXES = (4, 5)
 ROUNDS = 6
 LEAST_STEPS = 400
 BATCH = 32
-# A part holds about so many texts and words at most, some 50 MB.
-PART_TEXTS = 4000
-PART_WORDS = 4_000_000
+# A part holds about so many texts and bytes of text at most; its words take some 50 MB.
+PART_TEXTS = 5000
+PART_BYTES = 24_000_000
 STEPS = [round(0.05 * k, 2) for k in range(1, 20)]
 # Buckets in fewer labelled texts keep a zero vector, so the network can't learn texts by their rare words.
 LEAST_TEXTS = 6
@@ -190,8 +191,26 @@ class TextFilters:
         return 1 / (1 + np.exp(-np.clip(active @ self.weights + self.bias, -30, 30)))
 
 
+def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one part after the other; those of a part follow each other."""
+    held = []
+    for batch in batches:
+        parts = batch.column("part").to_numpy()
+        begins = np.flatnonzero(np.diff(parts, prepend=-1))
+        for begin, end in zip(begins, np.append(begins[1:], len(parts))):
+            if held and held[0].column("part")[0].as_py() != parts[begin]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(begin, end - begin))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _train(network: TextFilters, examples: DataFrame) -> None:
-    """Fit ``network`` to all ``examples`` (part, place, label, rows), every part on its own in each round."""
+    """Fit ``network`` to all ``examples`` (part, place, label, rows), every part on its own in each round.
+
+    ``examples`` are read anew in each round, and a part's rows stand in one file, so only the changes are shuffled.
+    """
     context = examples.sparkSession.sparkContext
     buckets = examples.select("label", F.explode(F.array_distinct("rows")).alias("bucket")).groupBy("bucket").agg(
         F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).toPandas().to_numpy()
@@ -203,18 +222,22 @@ def _train(network: TextFilters, examples: DataFrame) -> None:
     for number in range(ROUNDS):
         shared = context.broadcast(network)
 
-        def changes(part: pa.Table) -> pa.Table:
-            own = copy.deepcopy(shared.value)
-            part = part.sort_by([("place", "ascending"), ("label", "ascending")])
-            before = own.state()
-            own.fit([np.asarray(row.values).reshape(-1, 1 + len(PREFIXES)) for row in part.column("rows")],
-                    part.column("label").to_numpy(), number)
-            change = own.state() - before
-            touched = change[own.vectors.size :][: 1 << BUCKET_BITS] != 0
-            return pa.table({"change": pa.array([np.concatenate([change, touched, [1]]).astype(np.float32).tobytes()])})
+        def changes(batches):
+            total = 0
+            for part in _whole_parts(batches):
+                own = copy.deepcopy(shared.value)
+                part = part.sort_by([("place", "ascending"), ("label", "ascending")])
+                before = own.state()
+                own.fit([np.asarray(row.values).reshape(-1, 1 + len(PREFIXES)) for row in part.column("rows")],
+                        part.column("label").to_numpy(), number)
+                change = own.state() - before
+                touched = change[own.vectors.size :][: 1 << BUCKET_BITS] != 0
+                total = total + np.concatenate([change, touched, [1]]).astype(np.float32)
+            if np.ndim(total):
+                yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["change"])
 
         # A few sums reach the driver, however many parts there are.
-        total = examples.groupBy("part").applyInArrow(changes, "change binary").rdd.map(
+        total = examples.mapInArrow(changes, "change binary").rdd.map(
             lambda row: np.frombuffer(row.change, np.float32)).treeReduce(np.add)
         change, touched, parts = np.split(total, [-1 - (1 << BUCKET_BITS), -1])
         # A bucket's change is averaged over the parts that have it.
@@ -257,29 +280,26 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     every score is next to 0.
     """
 
+    names = ["part", "place", "lang", "label"]
+
     def encode(batches):
         for batch in batches:
             for first, last, data, offsets in text.blocks(batch.column("text")):
                 rows, begins = word_buckets(data, offsets)
                 sizes = np.append(begins, len(rows)).astype(np.int32) * rows.shape[1]
-                kept = [batch.column(name).slice(first, last - first) for name in ("place", "lang", "label")]
+                kept = [batch.column(name).slice(first, last - first) for name in names]
                 rows = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(rows.ravel(), pa.int32()))
-                yield pa.RecordBatch.from_arrays([*kept, rows], names=["place", "lang", "label", "rows"])
+                yield pa.RecordBatch.from_arrays([*kept, rows], names=[*names, "rows"])
 
-    known = labelled_documents(docs, labels, "toxic").select(F.xxhash64("doc_id", "text").alias("place"), "lang", "label", "text")
-    known = stored(known.mapInArrow(encode, "place long, lang string, label int, rows array<int>"), "labelled-words")
+    known = labelled_parts(docs, labels, "toxic", PART_TEXTS, PART_BYTES).select(
+        "part", F.xxhash64("doc_id", "text").alias("place"), "lang", "label", "text")
+    known = stored(
+        known.mapInArrow(encode, "part int, place long, lang string, label int, rows array<int>"), "labelled-words")
     calibrates = F.pmod("place", F.lit(5)) == 0
-    size = known.where(~calibrates).agg(
-        F.count("*").alias("texts"), F.sum(F.size("rows")).alias("values"), F.countDistinct("label").alias("classes")).first()
+    classes = known.where(~calibrates).select("label").distinct().count()
     network, thresholds = TextFilters(), {}
-    if size.classes == 2:
-        parts = max(-(-size.texts // PART_TEXTS), -(-size.values // (PART_WORDS * (1 + len(PREFIXES)))))
-        part = F.pmod(F.xxhash64("place"), F.lit(parts))
-        # Dealt once, so that no round shuffles the documents again.
-        examples = known.where(~calibrates).select(part.alias("part"), "place", "label", "rows").repartition(
-            parts, "part").persist()
-        _train(network, examples)
-        examples.unpersist()
+    if classes == 2:
+        _train(network, known.where(~calibrates).select("part", "place", "label", "rows"))
     else:
         network.weights[:] = 0
         network.bias = -np.inf
@@ -293,7 +313,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("lang"), batch.column("label"), pa.array(scores, pa.float64())], names=["lang", "label", "score"])
 
-    if size.classes == 2:
+    if classes == 2:
         thresholds = language_thresholds(known.where(calibrates).select("lang", "label", "rows").mapInArrow(
             calibrate, "lang string, label int, score double"))
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxledger.llm import toxicity
-from rxledger.llm.labels import labelled_sample
+from rxledger.llm.labels import _with_any_id, labelled_parts, labelled_sample
 from rxledger.llm.passage_quality import quality_scores
 from rxledger.llm.text import held_out
 from rxledger.llm.toxicity import toxicity_scores
@@ -71,3 +71,15 @@ def test_toxicity_is_learned_from_all_parts_and_long_texts(spark, monkeypatch):
     scored = toxicity_scores(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
     right = scored.where((F.col("score") >= 0.5) == (F.col("doc_id") % 6 == 0)).count()
     assert right >= 285
+
+
+def test_only_labelled_texts_are_dealt(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.concat(F.lit("text "), "id").alias("text"))
+    labels = docs.where("doc_id % 10 = 3").select("doc_id", (F.col("doc_id") % 20 == 3).cast("int").alias("toxic"))
+    known = labels.where(~held_out(F.col("doc_id")))
+    dealt = labelled_parts(docs, labels, "toxic", 50, 1 << 20).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.doc_id, row.text, row.label) for row in dealt) == sorted(
+        (row.doc_id, f"text {row.doc_id}", row.toxic) for row in known.collect())
+    assert len({row.part for row in dealt}) >= 6 and all(row.part == row.task for row in dealt)
+    # Few of the other 3,600 texts take part in the shuffle.
+    assert _with_any_id(docs, known.withColumnRenamed("doc_id", "label_id")).count() < known.count() + 400
