@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from rxledger.operators.cleaning import RAW_CLAIM_COLUMNS
-from rxledger.operators.history import dedupe_rows
+from rxledger.operators.history import dedupe_rows, union_distinct
 
 
 def steps(df):
@@ -20,7 +20,7 @@ def claims(spark):
 
 def test_repeats_are_removed_after_one_shuffle(spark):
     rows = claims(spark)
-    for df in (dedupe_rows(rows),):
+    for df in (dedupe_rows(rows), union_distinct(rows, rows, RAW_CLAIM_COLUMNS)):
         found = steps(df)
         assert found.count("Exchange") == 1
         assert not any("Aggregate" in step for step in found[found.index("Exchange"):])
