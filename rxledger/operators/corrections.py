@@ -59,8 +59,8 @@ def resend_corrections(claims: DataFrame) -> DataFrame:
     same = [c for c in RAW_CLAIM_TEXT_COLUMNS if c != "total_claim_count"]
     value = lenient_double("total_claim_count")
     number = F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)
-    # Exact repeats are combined before the shuffle, however many there are.
-    versions = claims.groupBy(*same, "landed_at").agg(F.max(number).alias("count"))
+    # One shuffle brings all versions of a row together, and no task holds its whole input to combine rows before it.
+    versions = claims.select(*same, "total_claim_count", "landed_at").repartition(*same).groupBy(*same, "landed_at").agg(F.max(number).alias("count"))
     order = Window.partitionBy(*same).orderBy("landed_at")
     compared = versions.select(
         "service_month", "count", F.lag("count").over(order).alias("before"),

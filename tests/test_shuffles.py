@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from rxledger.operators.cleaning import RAW_CLAIM_COLUMNS
+from rxledger.operators.corrections import resend_corrections
 from rxledger.operators.history import dedupe_rows, union_distinct
 
 
@@ -25,3 +26,10 @@ def test_repeats_are_removed_after_one_shuffle(spark):
         assert found.count("Exchange") == 1
         assert not any("Aggregate" in step for step in found[found.index("Exchange"):])
         assert df.count() == 20
+
+
+def test_versions_of_a_row_meet_in_one_shuffle(spark):
+    found = steps(resend_corrections(claims(spark)))
+    # The other shuffle has one row per month and task.
+    assert found.count("Exchange") == 2
+    assert not any("Aggregate" in step or step == "Window" for step in found[len(found) - found[::-1].index("Exchange"):])
