@@ -106,10 +106,13 @@ def exact_percentiles(
     v = F.col(value)
     values = df.where(v.isNotNull()).select(*by, value).persist(StorageLevel.MEMORY_AND_DISK)
     near = [min(max(p + side * 2 / accuracy, 0.0), 1.0) for p in probs.values() for side in (-1, 1)]
-    ends = values.groupBy(*by).agg(F.percentile_approx(value, near, accuracy).alias("_ends"))
-    counts = [F.count(F.lit(1)).alias("n"), F.first("_ends").alias("_ends")]
+    ends = values.groupBy(*by).agg(F.percentile_approx(value, near, accuracy).alias("_ends")).select(
+        *by, *[F.col("_ends")[i].alias(f"_end_{i}") for i in range(len(near))])
+    # Only plain numbers are aggregated: for an array Spark would sort all rows of a task.
+    counts = [F.count(F.lit(1)).alias("n")]
     for i in range(len(near)):
-        end = F.col("_ends")[i]
+        end = F.col(f"_end_{i}")
+        counts += [F.max(end).alias(f"_end_{i}")]
         counts += [F.count_if(v < end).alias(f"_below_{i}"), F.count_if(v <= end).alias(f"_upto_{i}")]
     cuts = []
     for place, p in enumerate(probs.values()):
@@ -119,8 +122,8 @@ def exact_percentiles(
         cuts.append(F.struct(
             F.lit(place).alias("place"),
             spot.alias("spot"),
-            F.when(hit, F.col("_ends")[low]).alias("lower"),
-            F.when(hit, F.col("_ends")[high]).alias("upper"),
+            F.when(hit, F.col(f"_end_{low}")).alias("lower"),
+            F.when(hit, F.col(f"_end_{high}")).alias("upper"),
             # Positions of the rows strictly between the two values: from first up to last.
             F.when(hit, F.col(f"_upto_{low}")).otherwise(0).alias("first"),
             F.when(hit, F.col(f"_below_{high}")).otherwise(F.col("n")).alias("last"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from rxledger.operators.cleaning import RAW_CLAIM_COLUMNS
 from rxledger.operators.corrections import resend_corrections
 from rxledger.operators.history import dedupe_rows, union_distinct
+from rxledger.operators.ordering import exact_percentiles
 
 
 def steps(df):
@@ -33,3 +34,13 @@ def test_versions_of_a_row_meet_in_one_shuffle(spark):
     # The other shuffle has one row per month and task.
     assert found.count("Exchange") == 2
     assert not any("Aggregate" in step or step == "Window" for step in found[len(found) - found[::-1].index("Exchange"):])
+
+
+def test_percentiles_sort_no_whole_task(spark, monkeypatch):
+    plans = []
+    kind = type(spark.range(1))
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df, *args, **kwargs: plans.append(steps(df)) or checkpoint(df, *args, **kwargs))
+    rows = spark.range(101).select(F.lit("a").alias("g"), F.col("id").cast("double").alias("v"))
+    assert [tuple(row) for row in exact_percentiles(rows, ["g"], "v", {"p": 0.5}).collect()] == [("a", 101, 50.0)]
+    assert plans and not any("SortAggregate" in step for plan in plans for step in plan)
