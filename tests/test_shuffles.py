@@ -6,6 +6,7 @@ from rxledger.operators.cleaning import RAW_CLAIM_COLUMNS
 from rxledger.operators.corrections import resend_corrections
 from rxledger.operators.history import dedupe_rows, union_distinct
 from rxledger.operators.ordering import exact_percentiles
+from rxledger.sources.csv_lines import malformed_lines, parse_claim_lines, read_lines
 
 
 def steps(df):
@@ -36,6 +37,16 @@ def test_versions_of_a_row_meet_in_one_shuffle(spark):
     assert not any("Aggregate" in step or step == "Window" for step in found[len(found) - found[::-1].index("Exchange"):])
 
 
+def test_landed_lines_are_not_shuffled(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("npi,drug_name\n1,x\n2\n")
+    (tmp_path / "b.csv").write_text("drug_name,npi\ny,3\n")
+    lines = read_lines(spark, str(tmp_path))
+    parsed = parse_claim_lines(lines, ["npi", "drug_name"])
+    for df in (parsed, malformed_lines(lines)):
+        assert "SortMergeJoin" not in steps(df)
+    assert sorted(row[2:] for row in parsed.collect()) == [("1", "x"), ("2", None), ("3", "y")]
+
+
 def test_percentiles_sort_no_whole_task(spark, monkeypatch):
     plans = []
     kind = type(spark.range(1))
