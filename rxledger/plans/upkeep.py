@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.operators import corrections, locations
-from rxledger.operators.cleaning import RAW_CLAIM_COLUMNS, RAW_CLAIM_TEXT_COLUMNS, clean_city, clean_claims
-from rxledger.operators.history import latest_rows, union_distinct
+from rxledger.operators.cleaning import RAW_CLAIM_TEXT_COLUMNS, clean_city, clean_claims
+from rxledger.operators.history import latest_union_distinct
 from rxledger.operators.reports import city_report, top_prescribers
 from rxledger.plans import inputs
 from rxledger.plans.jobs import read_city_report, run_command
@@ -29,11 +29,7 @@ def refresh_reports(cities: DataFrame, staged: DataFrame, lines: DataFrame, out_
     replaces the output of an earlier run.
     """
     write_table(malformed_lines(lines), f"{out_dir}/malformed_lines", "parquet")
-    merged = union_distinct(
-        latest_rows(staged.select(*RAW_CLAIM_COLUMNS)),
-        parse_claim_lines(lines, well_formed_only=True),
-        RAW_CLAIM_TEXT_COLUMNS,
-    )
+    merged = latest_union_distinct(staged, parse_claim_lines(lines, well_formed_only=True), RAW_CLAIM_TEXT_COLUMNS)
     write_table(merged, f"{out_dir}/claims", "parquet")
     claims = merged.sparkSession.read.schema(merged.schema).parquet(f"{out_dir}/claims")
     write_json_report(city_report(clean_city(cities), claims), f"{out_dir}/city_report")

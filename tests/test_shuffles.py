@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from rxledger.operators.cleaning import RAW_CLAIM_COLUMNS
 from rxledger.operators.corrections import resend_corrections
-from rxledger.operators.history import dedupe_rows, union_distinct
+from rxledger.operators.history import CLAIM_KEY, dedupe_rows, latest_rows, latest_union_distinct, union_distinct
 from rxledger.operators.ordering import exact_percentiles
 from rxledger.sources.csv_lines import malformed_lines, parse_claim_lines, read_lines
 
@@ -55,3 +55,18 @@ def test_percentiles_sort_no_whole_task(spark, monkeypatch):
     rows = spark.range(101).select(F.lit("a").alias("g"), F.col("id").cast("double").alias("v"))
     assert [tuple(row) for row in exact_percentiles(rows, ["g"], "v", {"p": 0.5}).collect()] == [("a", 101, 50.0)]
     assert plans and not any("SortAggregate" in step for plan in plans for step in plan)
+
+
+def test_latest_rows_and_others_in_one_shuffle(spark):
+    columns = [*CLAIM_KEY, "total_claim_count"]
+    staged = spark.createDataFrame(
+        [("1", "x", "2025-01", "5", 1), ("1", "x", "2025-01", "6", 2), ("1", "x", "2025-01", "6", 2), (None, "x", "2025-01", "7", 1),
+         ("2", "y", "2025-02", "8", None), ("3", "y", "2025-02", None, 4), ("3", "y", "2025-02", "9", 4)],
+        "npi string, drug_name string, service_month string, total_claim_count string, landed_at int")
+    others = spark.createDataFrame(
+        [("1", "x", "2025-01", "5"), ("1", "x", "2025-01", "6"), ("4", None, "2025-03", "1"), ("4", None, "2025-03", "1")],
+        "npi string, drug_name string, service_month string, total_claim_count string")
+    found = latest_union_distinct(staged, others, columns)
+    assert steps(found).count("Exchange") == 1
+    expected = union_distinct(latest_rows(staged), others, columns)
+    assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
