@@ -178,6 +178,8 @@ def specialty_classifier(clean: DataFrame, holdout: int = 5, doubt: float = 0.8)
 
 # Drugs scored at once; each block's factors are broadcast and bounded by this.
 ITEM_BLOCK = 20_000
+# Scores that a task holds at once, some 16 MB.
+SCORES_AT_ONCE = 1 << 21
 
 
 def drug_recommendations(
@@ -221,8 +223,9 @@ def drug_recommendations(
 
         def best_unseen(batches):
             ids, matrix = shipped.value
-            for pdf in batches:
-                if pdf.empty or not len(ids):
+            step = max(1, SCORES_AT_ONCE // max(len(ids), 1))
+            for pdf in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
+                if not len(ids):
                     continue
                 scores = np.vstack(pdf["features"].to_numpy()) @ matrix.T
                 rows = np.repeat(np.arange(len(pdf)), pdf["known"].map(len))

@@ -103,3 +103,11 @@ def test_recommendations_skip_known_drugs_in_any_blocks(spark, clean_pdf, monkey
     keys = ["presc_id", "rank", "drug_name"]
     assert set(whole[keys].itertuples(index=False)) == set(blocks[keys].itertuples(index=False))
 
+
+def test_recommendations_in_small_slices(spark, clean_pdf, monkeypatch):
+    clean, _ = clean_pdf
+    whole = models.drug_recommendations(clean).toPandas()
+    monkeypatch.setattr(models, "SCORES_AT_ONCE", 1000)
+    slices = models.drug_recommendations(clean).toPandas()
+    keys = ["presc_id", "rank", "drug_name"]
+    assert set(whole[keys].itertuples(index=False)) == set(slices[keys].itertuples(index=False))
