@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from rxledger.operators.cleaning import RAW_CLAIM_COLUMNS
 from rxledger.operators.corrections import resend_corrections
 from rxledger.operators.history import CLAIM_KEY, dedupe_rows, latest_rows, latest_union_distinct, union_distinct
+from rxledger.operators.neighbors import similar_prescribers
 from rxledger.operators.ordering import exact_percentiles
 from rxledger.sources.csv_lines import malformed_lines, parse_claim_lines, read_lines
 
@@ -70,3 +71,15 @@ def test_latest_rows_and_others_in_one_shuffle(spark):
     assert steps(found).count("Exchange") == 1
     expected = union_distinct(latest_rows(staged), others, columns)
     assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_block_pairs_get_one_row_per_prescriber(spark):
+    clean = spark.range(40).select(
+        F.lit("NY").alias("presc_state"), F.lit("Dentist").alias("presc_spclt"), (F.col("id") % 4).cast("string").alias("presc_id"),
+        (F.col("id") / 4).cast("int").cast("string").alias("drug_name"), F.lit(3).alias("trx_cnt"))
+    found = similar_prescribers(clean, block_size=2)
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert "collect_list" in plan[plan.index("FlatMapGroupsInPandas"):]
+    # All four prescribe the same, so each has the three others, ordered by id.
+    assert sorted((row.presc_id, row.neighbor_rank, row.neighbor_id) for row in found.collect()) == [
+        (str(a), rank, b) for a in range(4) for rank, b in enumerate([str(b) for b in range(4) if b != a], 1)]
