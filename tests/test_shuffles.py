@@ -7,7 +7,7 @@ from rxledger.operators.corrections import resend_corrections
 from rxledger.operators.history import CLAIM_KEY, dedupe_rows, latest_rows, latest_union_distinct, union_distinct
 from rxledger.operators.neighbors import similar_prescribers
 from rxledger.operators.ordering import exact_percentiles
-from rxledger.sources.csv_lines import malformed_lines, parse_claim_lines, read_lines
+from rxledger.sources.csv_lines import malformed_lines, parse_claim_lines, read_claim_csv, read_csv_by_header, read_lines
 
 
 def steps(df):
@@ -48,6 +48,21 @@ def test_landed_lines_are_not_shuffled(spark, tmp_path):
     assert sorted(row[2:] for row in parsed.collect()) == [("1", "x"), ("2", None), ("3", "y")]
 
 
+def test_csv_files_are_read_in_place(spark, tmp_path):
+    """Made-up files, several to a task: some with a header only, an empty first line or the header once more."""
+    texts = ["npi,drug_name\n", "npi,drug_name\n1,x\n", "drug_name,npi\ndrug_name,npi\n\ny,2\n", "\nnpi,drug_name\n", ""]
+    for place in range(40):
+        (tmp_path / f"{place:02d} a+b.csv").write_text(texts[place % 5])
+    expected = sorted([("1", "x"), ("npi", "drug_name"), ("2", "y"), (None, None)] * 8, key=str)
+    rows, claims = read_csv_by_header(spark, str(tmp_path)), read_claim_csv(spark, str(tmp_path), ["npi", "drug_name"])
+    for df in (rows, claims):
+        assert sum(path.endswith(".csv") for path in df.inputFiles()) == 40
+        assert sorted([row[-2:] for row in df.collect()], key=str) == expected
+    assert rows.where("npi = '2'").count() == 8
+    numbered = parse_claim_lines(read_lines(spark, str(tmp_path)), ["npi", "drug_name"]).drop("line_no")
+    assert sorted(claims.collect(), key=str) == sorted(numbered.collect(), key=str)
+
+
 def test_percentiles_sort_no_whole_task(spark, monkeypatch):
     plans = []
     kind = type(spark.range(1))
